@@ -35,20 +35,20 @@ def _result(text: Column, value: Column) -> tuple[Column, Column]:
 def to_whole(raw: Column, dtype: str = "int") -> tuple[Column, Column]:
     """A whole number of type ``int`` or ``bigint``, or NULL when it does not fit."""
     text = _blank_to_null(raw)
-    value = F.when(text.rlike(WHOLE_NUMBER), F.try_cast(text, dtype))
+    value = F.when(text.rlike(WHOLE_NUMBER), text.try_cast(dtype))
     return _result(text, value)
 
 
 def to_double(raw: Column) -> tuple[Column, Column]:
     text = _blank_to_null(raw)
-    return _result(text, F.try_cast(text, "double"))
+    return _result(text, text.try_cast("double"))
 
 
 def to_decimal0(raw: Column) -> tuple[Column, Column]:
     """Any number, rounded half away from zero to decimal(18,0)."""
     text = _blank_to_null(raw)
-    exact = F.try_cast(text, "decimal(38,10)")
-    value = F.try_cast(F.round(exact, 0), "decimal(18,0)")
+    exact = text.try_cast("decimal(38,10)")
+    value = F.round(exact, 0).try_cast("decimal(18,0)")
     return _result(text, value)
 
 

@@ -18,8 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.functions.dates import epoch_ms_to_timestamp
-from tunestar.plans import analytics, event_reports, star
+from tunestar.operators import checks, layout
+from tunestar.operators.keys import with_identity
+from tunestar.plans import analytics, etl, event_reports, star
 from tunestar.plans.star import build_songplays, build_time, build_users, match_plays, plays
+from tunestar.plans.warehouse import Warehouse
+from tunestar.session import fresh_location, reliable_checkpoint
+from tunestar.sources import json_staging as js
+from tunestar.tables import SONGPLAYS, STAR
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -252,3 +258,272 @@ def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
 JOIN_STAR_SQL = f"""WITH {star.STAR_CTES_SQL}
 SELECT sp.start_time, sp.user_id, u.first_name, u.last_name, s.song_id, s.title, s.year
 FROM songplays sp JOIN users u ON sp.user_id = u.user_id JOIN songs s ON sp.song_id = s.song_id"""
+
+
+# --- stored tables ---------------------------------------------------------------------
+
+
+
+def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """A warehouse in a fresh folder below the session's shared folder."""
+    return Warehouse(spark, fresh_location(spark, purpose))
+
+
+def _stored(spark, data_dir, name: str) -> DataFrame:
+    """Build star table ``name``, check it, append it to a fresh warehouse, read it back."""
+    wh = new_warehouse(spark, f"build-{name}")
+    etl.append_star_table(wh, name, _events(spark, data_dir), _catalog(spark, data_dir))
+    return wh.scan(name)
+
+
+def build_songplays_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, "songplays")
+
+
+def build_users_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, "users")
+
+
+def build_songs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, "songs")
+
+
+def build_artists_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, "artists")
+
+
+def build_time_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, "time")
+
+
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows numbered 0..n-1 without a global sort."""
+    return with_identity(reliable_checkpoint(_facts(spark, data_dir)), "songplay_id", 0)
+
+
+def star_in_memory(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five star tables as built, facts numbered, before any write."""
+    tables = star.build_star(_events(spark, data_dir), _catalog(spark, data_dir))
+    tables["songplays"] = with_identity(reliable_checkpoint(tables["songplays"]), "songplay_id", 0)
+    return tables
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = star_in_memory(spark, data_dir)
+    return _union([checks.null_violations(tables[s.name], s) for s in STAR])
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = star_in_memory(spark, data_dir)
+    return _union([checks.key_violations(tables[s.name], s) for s in STAR])
+
+
+def validate_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = star_in_memory(spark, data_dir)
+    return _union([checks.validate(tables[s.name], s) for s in STAR])
+
+
+def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two fact batches (by arrival) appended to one table; ids continue from the stored maximum."""
+    events, catalog = _events(spark, data_dir), _catalog(spark, data_dir)
+    cut = F.expr("TIMESTAMP '2025-11-20 00:00:00 UTC'")
+    wh = new_warehouse(spark, "append-songplays")
+    wh.create(SONGPLAYS)
+    wh.append("songplays", build_songplays(events.where(F.col("arrived_at") < cut), catalog), identity="songplay_id")
+    first_batch_rows = wh.next_id(SONGPLAYS)
+    wh.append("songplays", build_songplays(events.where(~(F.col("arrived_at") < cut)), catalog), identity="songplay_id")
+    return wh.scan("songplays").withColumn(
+        "batch", F.when(F.col("songplay_id") < first_batch_rows, 1).otherwise(2).cast("int")
+    )
+
+
+def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create an empty users table and append build_users twice, by column position."""
+    wh = new_warehouse(spark, "insert-select")
+    wh.create(wh.spec("users"))
+    users = build_users(_events(spark, data_dir))
+    wh.append("users", users)
+    wh.append("users", users)
+    return wh.scan("users")
+
+
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored event log read through the catalog, unchanged."""
+    wh = new_warehouse(spark, "scan-table")
+    path = f"{data_dir.rstrip('/')}/play_log.parquet"
+    spark.sql(f"CREATE TABLE {wh.table('play_log')} USING parquet LOCATION '{path}'")
+    return wh.scan("play_log")
+
+
+def _stored_star(spark, data_dir, names: list[str], purpose: str) -> Warehouse:
+    wh = new_warehouse(spark, purpose)
+    events, catalog = _events(spark, data_dir), _catalog(spark, data_dir)
+    for n in names:
+        etl.append_star_table(wh, n, events, catalog)
+    return wh
+
+
+def join_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facts joined to stored songs on song_id; both bucketed alike, so no rows move."""
+    wh = _stored_star(spark, data_dir, ["songplays", "songs"], "join-colocated")
+    return layout.colocated_join(wh.scan("songplays"), wh.scan("songs"), "song_id").select(
+        "start_time", "user_id", "song_id", "title", "year", "duration"
+    )
+
+
+def songs_released_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _stored_star(spark, data_dir, ["songs"], "songs-between")
+    return analytics.songs_released_between(wh.scan("songs"), 1990, 1999)
+
+
+def artist_lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _stored_star(spark, data_dir, ["artists"], "artist-lookup")
+    return analytics.artist_lookup_by_name(wh.scan("artists"), "The ")
+
+
+def plays_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _stored_star(spark, data_dir, ["songplays"], "plays-between")
+    return analytics.plays_between(wh.scan("songplays"), "2025-12-01 00:00:00", "2025-12-08 00:00:00")
+
+
+# --- raw JSON loads --------------------------------------------------------------------
+
+
+def _paths(spark, data_dir) -> dict[str, str]:
+    return js.paths_from_table(read_table(spark, data_dir, "log_paths"))
+
+
+def _parsed_lines(spark, data_dir) -> DataFrame:
+    return js.parse_event_lines(read_table(spark, data_dir, "log_files"), _paths(spark, data_dir))
+
+
+def _parsed_songs(spark, data_dir) -> DataFrame:
+    return js.parse_song_files(read_table(spark, data_dir, "song_files"))
+
+
+def load_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines staged into staging_events (bad lines quarantined); the staged rows."""
+    wh = new_warehouse(spark, "load-event-log")
+    etl.load_event_log(wh, read_table(spark, data_dir, "log_files"), _paths(spark, data_dir))
+    return wh.scan("staging_events")
+
+
+def load_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw song files staged into staging_songs (bad files quarantined); the staged rows."""
+    wh = new_warehouse(spark, "load-song-catalog")
+    etl.load_song_catalog(wh, read_table(spark, data_dir, "song_files"))
+    return wh.scan("staging_songs")
+
+
+def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = new_warehouse(spark, "quarantine-log-lines")
+    etl.load_event_log(wh, read_table(spark, data_dir, "log_files"), _paths(spark, data_dir))
+    return wh.scan("quarantine_log_lines")
+
+
+def quarantine_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = new_warehouse(spark, "quarantine-song-files")
+    etl.load_song_catalog(wh, read_table(spark, data_dir, "song_files"))
+    return wh.scan("quarantine_song_files")
+
+
+def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return js.coerce_report(_parsed_lines(spark, data_dir))
+
+
+def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = js.length_report(_parsed_lines(spark, data_dir), js.STAGING_EVENTS)
+    songs = js.length_report(_parsed_songs(spark, data_dir), js.STAGING_SONGS)
+    return events.unionByName(songs)
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = new_warehouse(spark, "load-staging")
+    return etl.load_staging(
+        wh, read_table(spark, data_dir, "log_files"), _paths(spark, data_dir), read_table(spark, data_dir, "song_files")
+    )
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset the schema, load raw logs and songs into staging, build and store the star."""
+    wh = new_warehouse(spark, "run-etl")
+    etl.reset_schema(wh)
+    return etl.run_etl(
+        wh, read_table(spark, data_dir, "log_files"), _paths(spark, data_dir), read_table(spark, data_dir, "song_files")
+    )
+
+
+def restart_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restartable run from empty tables; same rows as run_etl."""
+    wh = new_warehouse(spark, "restart-etl")
+    return etl.restart_etl(
+        wh, read_table(spark, data_dir, "log_files"), _paths(spark, data_dir), read_table(spark, data_dir, "song_files")
+    )
+
+
+def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the log files month by month of arrival, then the first month again; the staged rows."""
+    wh = new_warehouse(spark, "incremental-log-load")
+    lines = read_table(spark, data_dir, "log_files")
+    paths = _paths(spark, data_dir)
+    month = F.regexp_extract("file", r"^log_data/(\d{4}/\d{2})/", 1)
+    months = [r[0] for r in lines.select(month.alias("m")).distinct().orderBy("m").collect()]
+    for m in months + months[:1]:
+        etl.load_new_log_files(wh, lines.where(month == m), paths)
+    return etl.staged_event_rows(wh)
+
+
+# --- layouts -----------------------------------------------------------------------------
+
+EVEN_PARTS = 8
+
+
+def layout_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log stored in 8 parts spread by row position; part sizes differ by at most one."""
+    location = fresh_location(spark, "layout-even")
+    layout.write_even(_events(spark, data_dir), location, EVEN_PARTS)
+    return layout.part_sizes(spark.read.parquet(location), EVEN_PARTS)
+
+
+def layout_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts and songs stored in 16 buckets of song_id: where each song_id landed in both."""
+    wh = _stored_star(spark, data_dir, ["songplays", "songs"], "layout-by-key")
+    facts = wh.scan("songplays").select("song_id", layout.bucket_of_rows().alias("bucket"))
+    songs = wh.scan("songs").select("song_id", layout.bucket_of_rows().alias("bucket"))
+    fact_buckets = facts.groupBy("song_id").agg(
+        F.min("bucket").alias("fact_bucket"), F.count(F.lit(1)).alias("fact_rows")
+    )
+    song_buckets = songs.groupBy("song_id").agg(F.min("bucket").alias("song_bucket"))
+    return fact_buckets.join(song_buckets, "song_id").select(
+        "song_id", "fact_bucket", "song_bucket", F.col("fact_rows").cast("bigint")
+    )
+
+
+def layout_replicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts joined to users and time copied whole to every task; the facts are not reshuffled."""
+    wh = _stored_star(spark, data_dir, ["songplays", "users", "time"], "layout-replicated")
+    facts = wh.scan("songplays").select("user_id", "start_time")
+    users = wh.scan("users").select("user_id", "first_name", "level")
+    time = wh.scan("time").select("start_time", "hour", "weekday")
+    with_users = layout.replicated_join(facts, users, "user_id", analytics.USERS_ROW_BYTES)
+    with_time = layout.replicated_join(with_users, time, "start_time", TIME_ROW_BYTES)
+    return with_time.select("user_id", "first_name", "level", "start_time", "hour", "weekday")
+
+
+TIME_ROW_BYTES = 8 + 6 * 4 + 64
+
+
+def layout_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star tables stored sorted on their sort keys, and the count of stored files out of order."""
+    wh = _stored_star(spark, data_dir, ["songplays", "time", "songs", "artists"], "layout-sorted")
+    reports = [
+        layout.sorted_report(wh.scan(n), n, wh.spec(n).sort_key) for n in ["songplays", "time", "songs", "artists"]
+    ]
+    return _union(reports)

@@ -222,4 +222,32 @@ TIME = TableSpec(
 
 STAR = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 ALL_TABLES = (STAGING_EVENTS, STAGING_SONGS) + STAR
-BY_NAME = {t.name: t for t in ALL_TABLES}
+
+# Rejected raw input, with the reason of the first failed test.
+QUARANTINE_LINES = TableSpec(
+    "quarantine_log_lines",
+    (Col("file", "string"), Col("line_no", "int"), Col("reason", "string"), Col("line", "string")),
+    layout=Replicated(),
+)
+QUARANTINE_FILES = TableSpec(
+    "quarantine_song_files",
+    (Col("file", "string"), Col("reason", "string"), Col("body", "string")),
+    layout=Replicated(),
+)
+
+# Paths of event-log files already staged, with the state of their load.
+LOADED_FILES = TableSpec(
+    "loaded_log_files",
+    (Col("file", "string"), Col("state", "string"), Col("load_id", "string")),
+    layout=Replicated(),
+)
+
+# Steps of a restartable ETL run that completed, with the folder they wrote.
+ETL_LEDGER = TableSpec(
+    "etl_ledger",
+    (Col("run_id", "string"), Col("step", "string"), Col("table_name", "string"), Col("folder", "string")),
+    layout=Replicated(),
+)
+
+SUPPORT_TABLES = (QUARANTINE_LINES, QUARANTINE_FILES, LOADED_FILES, ETL_LEDGER)
+BY_NAME = {t.name: t for t in ALL_TABLES + SUPPORT_TABLES}
