@@ -14,17 +14,20 @@ they stored as read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.functions.dates import epoch_ms_to_timestamp
 from tunestar.operators import checks, layout
 from tunestar.operators.keys import with_identity
-from tunestar.plans import analytics, etl, event_reports, star
+from tunestar.plans import analytics, approximate, etl, event_reports, maintenance, star
 from tunestar.plans.star import build_songplays, build_time, build_users, match_plays, plays
 from tunestar.plans.warehouse import Warehouse
 from tunestar.session import fresh_location, reliable_checkpoint
 from tunestar.sources import json_staging as js
+from tunestar.streaming import event_stream
 from tunestar.tables import SONGPLAYS, STAR
 
 
@@ -527,3 +530,87 @@ def layout_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
         layout.sorted_report(wh.scan(n), n, wh.spec(n).sort_key) for n in ["songplays", "time", "songs", "artists"]
     ]
     return _union(reports)
+
+
+# --- maintenance ---------------------------------------------------------------------------
+
+# Arrival instant splitting the event log into a first and a second batch.
+BATCH_CUT = "TIMESTAMP '2025-11-20 00:00:00 UTC'"
+# The day whose facts are rebuilt, and the arrival cut-off of the first build.
+REPLACED_DAY = dt.date(2025, 11, 15)
+REPLACE_CUT = "TIMESTAMP '2025-11-16 00:00:00 UTC'"
+
+
+def replace_day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts built from rows that arrived before the cut-off, then one day rebuilt from all rows."""
+    events, catalog = _events(spark, data_dir), _catalog(spark, data_dir)
+    wh = new_warehouse(spark, "replace-day-facts")
+    table = maintenance.create_daily_facts(wh)
+    arrived = events.where(F.col("arrived_at") < F.expr(REPLACE_CUT))
+    maintenance.append_daily_facts(wh, table, build_songplays(arrived, catalog))
+    maintenance.replace_day(wh, table, events, catalog, REPLACED_DAY)
+    return spark.table(table).select(*star.FACT_COLUMNS)
+
+
+def merge_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest profile per user, upserted from two arrival batches."""
+    events = _events(spark, data_dir)
+    wh = new_warehouse(spark, "merge-users-latest")
+    first = F.col("arrived_at") < F.expr(BATCH_CUT)
+    maintenance.upsert_users(wh, events.where(first))
+    maintenance.upsert_users(wh, events.where(~first))
+    return wh.scan("users_latest").select("user_id", *maintenance.PROFILE, "last_seen")
+
+
+# --- approximate reports ---------------------------------------------------------------------
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_daily_active_users(_events(spark, data_dir))
+
+
+def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_play_length_quantiles(_events(spark, data_dir))
+
+
+def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_songs(_facts(spark, data_dir), star.build_songs(_catalog(spark, data_dir)))
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+
+def _stream_folder(spark, purpose):
+    base = fresh_location(spark, purpose)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stream_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log read as a stream of arriving files; running plays per date."""
+    sink, checkpoint = _stream_folder(spark, "stream-daily-plays")
+    events = event_stream.parquet_stream(spark, f"{data_dir.rstrip('/')}/play_log.parquet")
+    event_stream.start_daily_plays(events, _catalog(spark, data_dir), sink, checkpoint).awaitTermination()
+    return event_stream.daily_plays_total(spark, sink)
+
+
+def stream_hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, checkpoint = _stream_folder(spark, "stream-hourly-users")
+    events = event_stream.parquet_stream(spark, f"{data_dir.rstrip('/')}/play_log.parquet")
+    event_stream.start_hourly_active_users(events, sink, checkpoint).awaitTermination()
+    return event_stream.hourly_active_users_total(spark, sink)
+
+
+def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, checkpoint = _stream_folder(spark, "stream-songplays")
+    events = event_stream.parquet_stream(spark, f"{data_dir.rstrip('/')}/play_log.parquet")
+    event_stream.start_songplays(events, _catalog(spark, data_dir), sink, checkpoint).awaitTermination()
+    return event_stream.songplays_total(spark, sink)
+
+
+def stream_load_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines read as a stream of arriving files, staged through the ledger of loaded files."""
+    wh = new_warehouse(spark, "stream-load-event-log")
+    _, checkpoint = _stream_folder(spark, "stream-load-event-log")
+    lines = event_stream.parquet_stream(spark, f"{data_dir.rstrip('/')}/log_files.parquet")
+    event_stream.start_log_staging(lines, wh, _paths(spark, data_dir), checkpoint, lines_given=True).awaitTermination()
+    return etl.staged_event_rows(wh)

@@ -121,6 +121,9 @@ class Warehouse:
     # -- reads ------------------------------------------------------------------
 
     def scan(self, name: str) -> DataFrame:
+        """Read table ``name``; the file listing is refreshed, as another session
+        (a streaming micro-batch, say) may have appended to it."""
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return self.spark.table(self.table(name))
 
     def row_count(self, name: str) -> int:
