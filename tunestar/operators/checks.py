@@ -113,6 +113,18 @@ def validate(df: DataFrame, spec: TableSpec) -> DataFrame:
     return rules.unionByName(key_rule_count(df, spec))
 
 
+def rule_columns(spec: TableSpec) -> list[tuple[str, str, object]]:
+    """(rule, column, count expression) for each NOT NULL and length rule of ``spec``."""
+    return [(rule, col, expr) for rule, col, _, expr in _rule_exprs(spec)]
+
+
+def raise_on(spec: TableSpec, totals: list[tuple[str, str, int]]) -> None:
+    """Raise :class:`RuleViolation` listing every (rule, column, count) with a non-zero count."""
+    bad = [(r, c, n) for r, c, n in totals if n]
+    if bad:
+        raise RuleViolation(f"{spec.name}: " + ", ".join(f"{r} {c}: {n}" for r, c, n in bad))
+
+
 def enforce(df: DataFrame, spec: TableSpec) -> None:
     """Fail with :class:`RuleViolation` if any NOT NULL or length rule is broken.
 

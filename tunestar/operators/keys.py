@@ -17,12 +17,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def tag_partitions(df: DataFrame) -> DataFrame:
+    """``df`` with its partition id ``_pid`` and ``_mono`` (partition id << 33 plus row number)."""
+    return df.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+
+
+def number_rows(tagged: DataFrame, offsets: DataFrame, name: str, start: int, columns: list[str]) -> DataFrame:
+    """Prepend ``name`` = start + rows in earlier partitions + row number within the partition."""
+    base = F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    ident = (F.lit(start).cast("bigint") + F.col("_offset") + (F.col("_mono") - base)).alias(name)
+    return tagged.join(F.broadcast(offsets), "_pid").select(ident, *[F.col(c) for c in columns])
+
+
+def offsets_from_counts(spark, counts: dict[int, int]) -> DataFrame:
+    """(_pid, _offset) from the row count of each partition (one entry per partition)."""
+    rows, running = [], 0
+    for pid in sorted(counts):
+        rows.append((pid, running))
+        running += counts[pid]
+    return spark.createDataFrame(rows, "_pid int, _offset bigint")
+
+
 def with_identity(df: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Prepend a bigint column ``name`` numbering the rows ``start``, ``start+1``, ..."""
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    tagged = tag_partitions(df)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    base = F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    ident = (F.lit(start).cast("bigint") + F.col("_offset") + (F.col("_mono") - base)).alias(name)
-    return tagged.join(F.broadcast(offsets), "_pid").select(ident, *[F.col(c) for c in df.columns])
+    return number_rows(tagged, offsets, name, start, df.columns)

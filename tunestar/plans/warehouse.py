@@ -34,8 +34,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.operators.checks import enforce
-from tunestar.operators.keys import with_identity
+from tunestar.operators.checks import enforce, raise_on, rule_columns
+from tunestar.operators.keys import number_rows, offsets_from_counts, tag_partitions
 from tunestar.session import reliable_checkpoint
 from tunestar.tables import ALL_TABLES, BY_NAME, ByKey, Even, Replicated, TableSpec
 
@@ -80,14 +80,22 @@ class Warehouse:
 
     def create(self, spec: TableSpec) -> None:
         """Register ``spec`` at a new empty folder unless the table is already registered."""
-        if self.exists(spec.name):
-            return
-        folder = f"{self.location}/{spec.name}/{_stamp()}"
-        self._register(spec, folder)
-        self.spark.createDataFrame(
-            [(spec.name, folder, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-            "table_name string, folder string, registered_at timestamp_ntz",
-        ).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self.create_all([spec])
+
+    def create_all(self, specs: list[TableSpec]) -> None:
+        """Register each missing table at a new empty folder; one manifest write for all."""
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        entries = []
+        for spec in specs:
+            if self.exists(spec.name):
+                continue
+            folder = f"{self.location}/{spec.name}/{_stamp()}"
+            self._register(spec, folder)
+            entries.append((spec.name, folder, now))
+        if entries:
+            self.spark.createDataFrame(
+                entries, "table_name string, folder string, registered_at timestamp_ntz"
+            ).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def drop(self, spec: TableSpec) -> None:
         """Unregister ``spec``; its files stay where they are."""
@@ -98,8 +106,7 @@ class Warehouse:
         names = names or list(self.specs)
         for n in names:
             self.drop(self.spec(n))
-        for n in names:
-            self.create(self.spec(n))
+        self.create_all([self.spec(n) for n in names])
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
@@ -190,12 +197,29 @@ class Warehouse:
         rows = self.positional(df, body_spec)
         if materialize:
             rows = reliable_checkpoint(rows)
-        if check:
-            enforce(rows, body_spec)
         if identity:
-            rows = with_identity(rows, identity, self.next_id(spec))
+            rows = self._checked_and_numbered(rows, body_spec, identity, self.next_id(spec), check)
+        elif check:
+            enforce(rows, body_spec)
         self.laid_out(rows.select(*spec.names), spec).write.insertInto(self.table(name))
 
+    def _checked_and_numbered(self, rows: DataFrame, spec: TableSpec, identity: str, start: int, check: bool) -> DataFrame:
+        """One pass for both the table rules and the per-partition row counts the ids need.
+
+        The pass returns one row per partition (rule counts and row count), a
+        result bounded by the partition count; the ids are then assigned
+        without a global sort.
+        """
+        rules = rule_columns(spec) if check else []
+        tagged = tag_partitions(rows)
+        stats = tagged.groupBy("_pid").agg(
+            F.count(F.lit(1)).alias("_n"), *[expr.alias(f"_r{i}") for i, (_, _, expr) in enumerate(rules)]
+        ).collect()
+        totals = [(r, c, sum(int(s[f"_r{i}"]) for s in stats)) for i, (r, c, _) in enumerate(rules)]
+        raise_on(spec, totals)
+        offsets = offsets_from_counts(self.spark, {int(s["_pid"]): int(s["_n"]) for s in stats})
+        return number_rows(tagged, offsets, identity, start, rows.columns)
+
     def renew(self, name: str) -> str:
         """Register table ``name`` at a new empty folder; returns the folder.
 
