@@ -24,6 +24,13 @@ def epoch_ms_to_timestamp(ts: Column | str) -> Column:
     return F.expr(EPOCH_NTZ) + F.expr("INTERVAL 1 SECOND") * seconds
 
 
+def hour_start(ts: Column | str) -> Column:
+    """Start of the hour (timestamp_ntz) holding an epoch-millisecond instant, by arithmetic
+    on epoch seconds, so no session time zone is involved."""
+    seconds = F.call_function("div", _col(ts), F.lit(1000))
+    return F.expr(EPOCH_NTZ) + F.expr("INTERVAL 1 SECOND") * (seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def event_date(ts: Column | str) -> Column:
     """Calendar date of the start time of an epoch-millisecond instant."""
     return epoch_ms_to_timestamp(ts).cast("date")

@@ -357,6 +357,11 @@ def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.scan("users")
 
 
+INSERT_SELECT_SQL = f"WITH {star.USERS_CTE_SQL} SELECT * FROM users UNION ALL SELECT * FROM users"
+
+SCAN_TABLE_SQL = "SELECT * FROM play_log"
+
+
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored event log read through the catalog, unchanged."""
     wh = new_warehouse(spark, "scan-table")
@@ -381,6 +386,11 @@ def join_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOIN_COLOCATED_SQL = f"""WITH {star.STAR_CTES_SQL}
+SELECT sp.start_time, sp.user_id, s.song_id, s.title, s.year, s.duration
+FROM songplays sp JOIN songs s ON sp.song_id = s.song_id"""
+
+
 def songs_released_between(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _stored_star(spark, data_dir, ["songs"], "songs-between")
     return analytics.songs_released_between(wh.scan("songs"), 1990, 1999)
@@ -522,6 +532,14 @@ def layout_replicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIME_ROW_BYTES = 8 + 6 * 4 + 64
 
+LAYOUT_REPLICATED_SQL = f"""WITH {star.STAR_CTES_SQL}
+SELECT u.user_id, u.first_name, u.level, t.start_time, t.hour, t.weekday
+FROM songplays sp JOIN users u ON sp.user_id = u.user_id JOIN time_dim t ON sp.start_time = t.start_time"""
+
+CHECK_NOT_NULL_SQL = checks.not_null_report_sql(STAR, star.STAR_CTES_SQL)
+CHECK_PRIMARY_KEY_SQL = checks.key_report_sql(STAR, star.STAR_CTES_SQL)
+VALIDATE_STAR_SQL = checks.validate_report_sql(STAR, star.STAR_CTES_SQL)
+
 
 def layout_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star tables stored sorted on their sort keys, and the count of stored files out of order."""

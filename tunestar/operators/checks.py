@@ -135,3 +135,59 @@ def enforce(df: DataFrame, spec: TableSpec) -> None:
     if bad:
         detail = ", ".join(f"{r['rule']} {r['column_name']}: {r['violations']}" for r in bad)
         raise RuleViolation(f"{spec.name}: {detail}")
+
+
+# Reference SQL (DuckDB) for the rule reports over the star tables, generated
+# from the specs; ``tables_sql`` supplies the CTEs that define the tables.
+def _sql_table(spec: TableSpec) -> str:
+    return "time_dim" if spec.name == "time" else spec.name
+
+
+def not_null_report_sql(specs, tables_sql: str) -> str:
+    parts = [
+        f"SELECT '{s.name}' AS table_name, '{c}' AS column_name, COUNT(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count "
+        f"FROM {_sql_table(s)}"
+        for s in specs
+        for c in s.not_null
+    ]
+    return f"WITH {tables_sql}\n" + "\nUNION ALL\n".join(parts)
+
+
+def _key_text_sql(spec: TableSpec) -> str:
+    if spec.column(spec.key).dtype.startswith("timestamp"):
+        return f"strftime({spec.key}, '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({spec.key} AS VARCHAR)"
+
+
+def key_report_sql(specs, tables_sql: str, unique_keys=("songplays",)) -> str:
+    """Repeated or NULL keys; tables in ``unique_keys`` get generated distinct ids and report nothing."""
+    parts = [
+        f"SELECT '{s.name}' AS table_name, {_key_text_sql(s)} AS key_value, COUNT(*) AS row_count "
+        f"FROM {_sql_table(s)} GROUP BY {s.key} HAVING COUNT(*) > 1 OR {s.key} IS NULL"
+        for s in specs
+        if s.name not in unique_keys
+    ]
+    return f"WITH {tables_sql}\n" + "\nUNION ALL\n".join(parts)
+
+
+def validate_report_sql(specs, tables_sql: str, unique_keys=("songplays",)) -> str:
+    parts = []
+    for s in specs:
+        t = _sql_table(s)
+        for c in s.not_null:
+            parts.append(
+                f"SELECT '{s.name}' AS table_name, 'not_null' AS rule, '{c}' AS column_name, "
+                f"COUNT(*) FILTER (WHERE \"{c}\" IS NULL) AS violations FROM {t}"
+            )
+        for c in s.limited:
+            parts.append(
+                f"SELECT '{s.name}', 'length', '{c.name}', COUNT(*) FILTER (WHERE strlen(\"{c.name}\") > {c.max_bytes}) FROM {t}"
+            )
+        if s.name in unique_keys:
+            parts.append(f"SELECT '{s.name}', 'primary_key', '{s.key}', 0")
+        else:
+            parts.append(
+                f"SELECT '{s.name}', 'primary_key', '{s.key}', COALESCE(SUM(n), 0) FROM "
+                f"(SELECT COUNT(*) AS n FROM {t} GROUP BY {s.key} HAVING COUNT(*) > 1 OR {s.key} IS NULL)"
+            )
+    return f"WITH {tables_sql}\n" + "\nUNION ALL\n".join(parts)

@@ -72,7 +72,13 @@ def replace_day(wh, table: str, events: DataFrame, catalog: DataFrame, day: dt.d
     if numbered.isEmpty():
         wh.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (play_date = DATE '{day.isoformat()}')")
         return
-    numbered.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    conf = wh.spark.conf
+    previous = conf.get("spark.sql.sources.partitionOverwriteMode")
+    conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        numbered.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 # --- latest user profile ---------------------------------------------------------------
@@ -139,3 +145,19 @@ def upsert_users(wh, batch: DataFrame) -> None:
     merged = reliable_checkpoint(merged)
     wh.renew("users_latest")
     wh.append("users_latest", merged, check=False, materialize=False)
+
+
+# Reference SQL (DuckDB): facts from rows that arrived before the cut-off for
+# every other date, and from all rows for the rebuilt date.
+REPLACE_DAY_FACTS_SQL = """WITH cut AS (SELECT * FROM play_log WHERE arrived_at < TIMESTAMPTZ '2025-11-16 00:00:00+00'),
+facts_cut AS (
+    SELECT make_timestamp((e.ts // 1000) * 1000000) AS start_time, e.userId AS user_id, e.level, s.song_id, s.artist_id,
+           e.sessionId AS session_id, e.location, e.userAgent AS user_agent
+    FROM cut e JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name WHERE e.page = 'NextSong'),
+facts_all AS (
+    SELECT make_timestamp((e.ts // 1000) * 1000000) AS start_time, e.userId AS user_id, e.level, s.song_id, s.artist_id,
+           e.sessionId AS session_id, e.location, e.userAgent AS user_agent
+    FROM play_log e JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name WHERE e.page = 'NextSong')
+SELECT * FROM facts_cut WHERE CAST(start_time AS DATE) <> DATE '2025-11-15'
+UNION ALL
+SELECT * FROM facts_all WHERE CAST(start_time AS DATE) = DATE '2025-11-15'"""
