@@ -59,6 +59,8 @@ def salted_equi_join(
     salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)).cast("int")
     big_salted = big.withColumn("_salt", salt_of_row)
     small_salted = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    # The small side was not proven small: keep the planner from copying it to every task.
+    small_salted = small_salted.hint("merge")
     return _join_on(big_salted, small_salted, ["_salt", *big_keys], ["_salt", *small_keys], how)
 
 
