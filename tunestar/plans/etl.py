@@ -4,7 +4,7 @@ The order is the warehouse's: reset the schema, load the event log, then the
 song catalogue, into staging; then build and append ``songplays``, ``users``,
 ``songs``, ``artists`` and ``time``, each checked before it is written.
 
-* :func:`run_etl` appends, exactly as the original inserts do: a second run
+* :func:`run_etl` appends, exactly as SQL ``INSERT INTO`` does: a second run
   without :func:`reset_schema` doubles staging, so it appends four times the
   first run's fact pairs and a second copy of every dimension.
 * :func:`restart_etl` records each completed step in a ledger table and writes
