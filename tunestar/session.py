@@ -53,11 +53,16 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as Parquet below the shared folder and read it back.
 
     Used where a result is read more than once (checked, numbered, then
-    written) so the upstream joins run once and a lost executor re-reads the
-    checkpoint files instead of recomputing the whole plan.
+    written): the upstream joins run once, later passes read only the columns
+    they need, and a lost executor re-reads files instead of recomputing the
+    plan.  The lineage is cut, as with ``DataFrame.checkpoint``, but the rows
+    are computed once (an RDD checkpoint computes them again to write them
+    unless they are cached) and stored columnar.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    location = fresh_location(spark, "materialized")
+    df.write.parquet(location)
+    return spark.read.parquet(location)
