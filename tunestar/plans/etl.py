@@ -199,9 +199,16 @@ def load_new_log_files(wh: Warehouse, lines: DataFrame, paths: dict[str, str]) -
 
     parsed = js.parse_event_lines(fresh, paths)
     # Lines of a load that stopped half-way may already be stored: skip them.
-    stored_events = wh.scan("staging_events").select("file", "line_no").join(pending, "file", "left_semi")
-    stored_bad = wh.scan("quarantine_log_lines").select("file", "line_no").join(pending, "file", "left_semi")
-    parsed = parsed.join(stored_events.unionByName(stored_bad), ["file", "line_no"], "left_anti")
+    # Only the files of that load are looked up, so the usual case reads no
+    # stored rows at all.
+    if not pending.isEmpty():
+        unfinished = pending.join(files, "file", "left_semi")
+        stored = (
+            wh.scan("staging_events").select("file", "line_no")
+            .unionByName(wh.scan("quarantine_log_lines").select("file", "line_no"))
+            .join(unfinished, "file", "left_semi")
+        )
+        parsed = parsed.join(stored, ["file", "line_no"], "left_anti")
     parsed = reliable_checkpoint(parsed)
     result = _stage(wh, parsed, "staging_events", js.staged_events, "quarantine_log_lines", js.quarantined_lines, False)
     wh.append("loaded_log_files", marks.withColumn("state", F.lit(DONE)), check=False, materialize=False)
