@@ -47,11 +47,22 @@ def _stamp() -> str:
 class Warehouse:
     """Catalog tables of the seven specs under ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None, specs=ALL_TABLES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        specs=ALL_TABLES,
+        buckets: int | None = None,
+    ):
+        """``buckets`` overrides the bucket count of every bucketed table (one count
+        for all, so bucketed tables stay joinable without a shuffle); size it so a
+        bucket file stays around a few hundred MB at the data's scale."""
         self.spark = spark
         self.location = location.rstrip("/")
         self.database = database or "tunestar_" + re.sub(r"[^0-9a-z]", "_", uuid.uuid4().hex[:12])
-        self.specs = {s.name: s for s in specs}
+        self.buckets = buckets
+        self.specs = {s.name: self._sized(s) for s in specs}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}/_db'")
 
     # -- naming -----------------------------------------------------------------
@@ -59,8 +70,13 @@ class Warehouse:
     def table(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
+    def _sized(self, spec: TableSpec) -> TableSpec:
+        if self.buckets and isinstance(spec.layout, ByKey):
+            return spec.with_layout(ByKey(spec.layout.column, self.buckets))
+        return spec
+
     def spec(self, name: str) -> TableSpec:
-        return self.specs.get(name) or BY_NAME[name]
+        return self.specs.get(name) or self._sized(BY_NAME[name])
 
     @property
     def manifest_path(self) -> str:
@@ -160,11 +176,19 @@ class Warehouse:
         """Rows arranged for the table's layout before the insert."""
         layout = spec.layout
         if isinstance(layout, ByKey):
+            # Hash by the bucket key; adaptive execution splits a partition made
+            # huge by one popular key.  The bucketed writer sorts each file.
             return df.hint("rebalance", layout.column)
         if isinstance(layout, Replicated):
-            out = df.coalesce(layout.files)
+            # A shuffle into few partitions keeps the upstream stages parallel
+            # (coalescing would pull them into as few tasks); with a sort
+            # column the ranges make the files globally ordered.
+            if spec.sort_key:
+                out = df.repartitionByRange(layout.files, F.asc_nulls_last(spec.sort_key))
+            else:
+                out = df.repartition(layout.files)
         elif isinstance(layout, Even):
-            out = df.repartition(layout.parts)
+            out = df.repartition(layout.parts) if layout.parts else df.hint("rebalance")
         else:
             out = df
         if spec.sort_key:

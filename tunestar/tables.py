@@ -30,9 +30,13 @@ class Col:
 
 @dataclass(frozen=True)
 class Even:
-    """Spread rows evenly over ``parts`` storage parts, regardless of values."""
+    """Spread rows evenly over storage parts, regardless of values.
 
-    parts: int = 8
+    With ``parts`` unset the number of parts follows the data: adaptive
+    execution cuts the round-robin spread into partitions of its advisory size.
+    """
+
+    parts: int | None = None
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class ByKey:
 
 @dataclass(frozen=True)
 class Replicated:
-    """A small table written as few files, joined by copying it to every task."""
+    """A small table written as ``files`` files, joined by copying it to every task when proven small."""
 
     files: int = 1
 
@@ -118,7 +122,7 @@ STAGING_EVENTS = TableSpec(
         _v("userAgent"),
         Col("userId", "int"),
     ),
-    layout=Even(8),
+    layout=Even(),
 )
 
 # The 18 declared event columns, without lineage.
@@ -140,7 +144,7 @@ STAGING_SONGS = TableSpec(
         Col("duration", "decimal(18,0)"),
         Col("year", "int"),
     ),
-    layout=Even(8),
+    layout=Even(),
 )
 
 CATALOG_COLUMNS = [c.name for c in STAGING_SONGS.columns[1:]]
