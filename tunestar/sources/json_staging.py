@@ -70,22 +70,36 @@ def paths_from_table(paths: DataFrame, spec: TableSpec = STAGING_EVENTS) -> dict
     return mapping
 
 
+# Characters JSON allows between tokens, plus vertical tab and form feed, which
+# a line made only of white space may hold.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def _one_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object."""
     single = F.call_function("json_array_length", F.concat(F.lit("["), text, F.lit("]"))) == 1
-    opens_object = F.regexp_replace(text, r"^\s+", "").startswith("{")
+    opens_object = F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{")
     return F.coalesce(single & opens_object, F.lit(False))
 
 
-def _raw_values(text: Column, paths: dict[str, str]) -> dict[str, Column]:
-    """Each column's raw JSON value as text, by path."""
+def is_blank(text: Column) -> Column:
+    """True for an empty line or one of white space only."""
+    return F.trim(text, F.lit(WHITE_SPACE)) == ""
+
+
+def _parsed_struct(text: Column, paths: dict[str, str]) -> tuple[Column, dict[str, str]]:
+    """One struct column holding every path's raw value as text, and the field of each column.
+
+    With only top-level keys this is a single ``from_json``; otherwise a
+    struct of one ``get_json_object`` per column.  Keeping it as one column
+    lets later projections read its fields without parsing the text again.
+    """
     keys = {col: top_level_key(p) for col, p in paths.items()}
     if all(k is not None for k in keys.values()):
         fields = list(dict.fromkeys(keys.values()))
         schema = ", ".join(f"`{k}` string" for k in fields)
-        parsed = F.from_json(text, schema)
-        return {col: parsed.getField(k) for col, k in keys.items()}
-    return {col: F.get_json_object(text, p) for col, p in paths.items()}
+        return F.from_json(text, schema), keys
+    return F.struct(*[F.get_json_object(text, p).alias(col) for col, p in paths.items()]), {c: c for c in paths}
 
 
 def _convert(raw: Column, dtype: str) -> tuple[Column, Column]:
@@ -112,11 +126,10 @@ def parse_json_rows(df: DataFrame, text_col: str, spec: TableSpec, paths: dict[s
     per-column raw values stay available as ``_raw_<column>``.
     """
     text = F.col(text_col)
-    raw = _raw_values(text, paths)
-    staged = df.select(
-        *keep,
-        _one_object(text).alias("json_ok"),
-        *[raw[c].alias(f"_raw_{c}") for c in paths],
+    struct, fields = _parsed_struct(text, paths)
+    parsed = df.select(*keep, _one_object(text).alias("json_ok"), struct.alias("_json"))
+    staged = parsed.select(
+        *keep, "json_ok", *[F.col("_json").getField(fields[c]).alias(f"_raw_{c}") for c in paths]
     )
     json_ok = F.col("json_ok")
     raw_cols = {c: F.col(f"_raw_{c}") for c in paths}
@@ -156,7 +169,7 @@ def parse_event_lines(lines: DataFrame, paths: dict[str, str] | None = None) ->
     (NULL for a good line).
     """
     paths = paths or default_paths()
-    non_blank = lines.where(~F.col("line").rlike(r"^\s*$"))
+    non_blank = lines.where(~is_blank(F.col("line")))
     return parse_json_rows(non_blank, "line", STAGING_EVENTS, paths, ["file", "line_no", "line"])
 
 
