@@ -130,3 +130,21 @@ def test_bad_lines_are_quarantined_or_fail_a_strict_load(spark, bad_line, reason
     with pytest.raises(etl.LoadRejected):
         etl.load_event_log(strict, lines, default_paths(), strict=True)
     assert strict.row_count("staging_events") == 0
+
+
+def test_create_and_drop_twice_and_reattach(spark):
+    wh = Warehouse(spark, fresh_location(spark, "lifecycle"))
+    for _ in range(2):
+        etl.reset_schema(wh)
+        etl.reset_schema(wh)
+        assert all(wh.exists(n) and wh.row_count(n) == 0 for n in ("staging_events", "songplays", "time"))
+        for n in ("songplays", "users"):
+            wh.drop(wh.spec(n))
+            assert not wh.exists(n)
+        wh.create(wh.spec("songplays"))
+        wh.create(wh.spec("songplays"))
+        assert wh.exists("songplays")
+    etl.run_etl(wh, lines_df(spark, EDGE_EVENTS), default_paths(), song_files_df(spark, EDGE_SONGS))
+    again = Warehouse.open(spark, wh.location)
+    assert again.row_count("songplays") == 5
+    assert again.row_count("time") == 5

@@ -50,6 +50,8 @@ CASES = [
     ("join_composite", jobs.join_composite, jobs.JOIN_COMPOSITE_SQL, None),
     ("join_replicated", jobs.join_replicated, jobs.JOIN_REPLICATED_SQL, None),
     ("join_star", jobs.join_star, jobs.JOIN_STAR_SQL, None),
+    ("user_level_changes", jobs.user_level_changes, event_reports.USER_LEVEL_CHANGES_SQL, None),
+    ("artist_plays_by_level", jobs.artist_plays_by_level, analytics.ARTIST_PLAYS_BY_LEVEL_SQL, None),
 ]
 
 

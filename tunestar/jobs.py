@@ -161,6 +161,14 @@ def catalog_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_reports.catalog_fanout(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
+def user_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return event_reports.user_level_changes(_events(spark, data_dir))
+
+
+def artist_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.artist_plays_by_level(_facts(spark, data_dir))
+
+
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats removed from the catalogue, whole rows compared."""
     return _catalog(spark, data_dir).distinct()

@@ -213,3 +213,24 @@ def sort_songs(songs: DataFrame) -> DataFrame:
 
 SORT_ROWS_SQL = f"""WITH {STAR_CTES_SQL}
 SELECT song_id, title, year FROM songs ORDER BY year NULLS LAST, title NULLS LAST"""
+
+
+def artist_plays_by_level(songplays: DataFrame) -> DataFrame:
+    """Plays per artist_id split by the subscription level of the play.
+
+    Shows how much of each artist's listening comes from paying listeners;
+    counted straight from the fact table (partial then final aggregate, so a
+    hugely popular artist costs one row per map task in the shuffle).
+    """
+    facts = songplays.where(F.col("artist_id").isNotNull())
+    return facts.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if(F.col("level") == "paid").alias("paid_plays"),
+        F.count_if(F.col("level") == "free").alias("free_plays"),
+    )
+
+
+ARTIST_PLAYS_BY_LEVEL_SQL = f"""WITH {STAR_CTES_SQL}
+SELECT artist_id, COUNT(*) AS plays, COUNT(*) FILTER (WHERE level = 'paid') AS paid_plays,
+       COUNT(*) FILTER (WHERE level = 'free') AS free_plays
+FROM songplays WHERE artist_id IS NOT NULL GROUP BY artist_id"""

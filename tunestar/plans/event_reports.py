@@ -190,3 +190,33 @@ CATALOG_FANOUT_SQL = """WITH r AS (SELECT title, artist_name, COUNT(*) AS record
            GROUP BY title, artist_name HAVING COUNT(*) >= 2),
 p AS (SELECT song, artist, COUNT(*) AS plays FROM play_log WHERE page = 'NextSong' GROUP BY song, artist)
 SELECT p.song, p.artist, r.records, p.plays FROM p JOIN r ON p.song = r.title AND p.artist = r.artist_name"""
+
+
+def user_level_changes(events: DataFrame) -> DataFrame:
+    """Users seen at more than one subscription level, with when each level was first and last seen.
+
+    Such users have one ``users`` row per level, so every join of the fact
+    table to ``users`` counts their plays once per level; this report lists
+    them with the span of each level, for checking upgrades and downgrades.
+    One partial aggregate per (user, level), then one per user.
+    """
+    known = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull() & F.col("level").isNotNull())
+    st = epoch_ms_to_timestamp("ts")
+    per_level = known.groupBy("userId", "level").agg(F.min(st).alias("first_seen"), F.max(st).alias("last_seen"))
+    levels = per_level.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("levels"),
+        F.min(F.when(F.col("level") == "paid", F.col("first_seen"))).alias("first_paid"),
+        F.max(F.when(F.col("level") == "free", F.col("last_seen"))).alias("last_free"),
+    )
+    return levels.where(F.col("levels") > 1).select(
+        F.col("userId").alias("user_id"), "levels", "first_paid", "last_free"
+    )
+
+
+USER_LEVEL_CHANGES_SQL = f"""WITH per_level AS (
+    SELECT userId, level, min({START_TIME_SQL}) AS first_seen, max({START_TIME_SQL}) AS last_seen
+    FROM play_log WHERE userId IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL GROUP BY userId, level)
+SELECT userId AS user_id, COUNT(*) AS levels,
+       min(first_seen) FILTER (WHERE level = 'paid') AS first_paid,
+       max(last_seen) FILTER (WHERE level = 'free') AS last_free
+FROM per_level GROUP BY userId HAVING COUNT(*) > 1"""
