@@ -313,7 +313,12 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_in_memory(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five star tables as built, facts numbered, before any write."""
+    """The five star tables as built, facts numbered, before any write.
+
+    Only the facts are materialised (their ids need a stable partitioning);
+    a report that reads a dimension twice in one query shares its shuffle
+    through Spark's exchange reuse instead of rebuilding it.
+    """
     tables = star.build_star(_events(spark, data_dir), _catalog(spark, data_dir))
     tables["songplays"] = with_identity(reliable_checkpoint(tables["songplays"]), "songplay_id", 0)
     return tables
