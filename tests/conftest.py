@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from tunestar.session import configure
+
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
@@ -15,7 +17,7 @@ def data_dir(scale: str) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="tunestar-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        configure(SparkSession.builder.master("local[4]"))
         .appName("tunestar-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

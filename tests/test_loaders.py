@@ -164,3 +164,31 @@ def test_coerce_and_length_reports(spark):
     assert all(r["violations"] >= 0 for r in lengths)
     gender = [r for r in lengths if r["column_name"] == "gender"][0]
     assert gender["max_bytes"] == 1
+
+
+def test_nested_and_index_paths(spark):
+    """Paths that are not top-level keys go through one JSON path lookup per column."""
+    # Made-up events for the test: the user id and song sit inside nested objects and arrays.
+    lines = [
+        '{"user": {"id": "7", "name": ["Ada", "Lee"]}, "play": {"page": "NextSong", "track": {"title": "Alpha"}}, "ts": 1}',
+        '{"user": {"id": 8}, "play": {"page": "Home"}}',
+        '{"user": {"id": "x"}}',
+        "   ",
+    ]
+    df = spark.createDataFrame([("f", i + 1, l) for i, l in enumerate(lines)], "file string, line_no int, line string")
+    paths = js.default_paths()
+    paths.update({
+        "userId": "$.user.id",
+        "firstName": "$.user.name[0]",
+        "lastName": "$.user.name[1]",
+        "page": "$['play']['page']",
+        "song": "$.play.track.title",
+    })
+    parsed = js.parse_event_lines(df, paths)
+    good = {r["line_no"]: r for r in js.staged_events(parsed).collect()}
+    bad = {r["line_no"]: r["reason"] for r in js.quarantined_lines(parsed).collect()}
+    assert set(good) == {1, 2} and bad == {3: "bad_value"}
+    assert (good[1]["userId"], good[1]["firstName"], good[1]["lastName"], good[1]["page"], good[1]["song"]) == (
+        7, "Ada", "Lee", "NextSong", "Alpha"
+    )
+    assert (good[2]["userId"], good[2]["page"], good[2]["song"]) == (8, "Home", None)

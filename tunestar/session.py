@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for.  AQE re-plans joins and splits skewed
 # shuffle partitions at run time; ANSI mode makes casts fail loudly instead of
-# yielding NULL, which the staging loaders rely on.
+# yielding NULL.  Broadcasts are never chosen from file-size estimates: the
+# jobs broadcast explicitly behind a row-count bound, and adaptive execution
+# may still broadcast a side whose shuffled size it has measured.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,6 +24,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply :data:`RECOMMENDED_CONF` to a session builder."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
