@@ -64,3 +64,25 @@ def test_raw_file_stream_stages_like_the_batch_load(spark, tmp_path):
     got = sorted(map(tuple, etl.staged_event_rows(wh).collect()), key=str)
     want = sorted(map(tuple, jobs.load_event_log(spark, D).select(*STAGING_EVENTS.names).collect()), key=str)
     assert got == want
+
+
+def test_command_line_etl_and_report(spark, tmp_path, capsys):
+    from tunestar.__main__ import main
+
+    logs, songs = str(tmp_path / "logs"), str(tmp_path / "songs")
+    _write_log_files(spark, logs)
+    for r in spark.read.parquet(f"{D}/song_files.parquet").collect():
+        path = os.path.join(songs, r["file"])
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(r["body"])
+    warehouse = fresh_location(spark, "command-line")
+    assert main(["reset", "--warehouse", warehouse]) == 0
+    assert main(["etl", "--warehouse", warehouse, "--logs", logs, "--songs", songs,
+                 "--paths", f"{D}/log_paths.parquet"]) == 0
+    again = Warehouse.open(spark, warehouse)
+    counts = {r["table_name"]: r["row_count"] for r in jobs.run_etl(spark, D).collect()}
+    assert again.row_count("staging_events") == counts["staging_events"]
+    assert again.row_count("songplays") == counts["songplays"]
+    assert main(["report", "top_songs", "--data", D, "--rows", "3"]) == 0
+    assert "play_count" in capsys.readouterr().out

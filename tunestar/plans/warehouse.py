@@ -128,9 +128,11 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, database: str | None = None) -> "Warehouse":
+    def open(
+        cls, spark: SparkSession, location: str, database: str | None = None, buckets: int | None = None
+    ) -> "Warehouse":
         """Re-attach the tables a manifest under ``location`` names (latest folder per table)."""
-        wh = cls(spark, location, database)
+        wh = cls(spark, location, database, buckets=buckets)
         try:
             manifest = spark.read.parquet(wh.manifest_path)
         except Exception:
