@@ -184,8 +184,10 @@ class Warehouse:
         if isinstance(layout, Replicated):
             # A shuffle into few partitions keeps the upstream stages parallel
             # (coalescing would pull them into as few tasks); with a sort
-            # column the ranges make the files globally ordered.
-            if spec.sort_key:
+            # column and a file count the ranges make the files globally ordered.
+            if layout.files is None:
+                out = df.hint("rebalance")
+            elif spec.sort_key:
                 out = df.repartitionByRange(layout.files, F.asc_nulls_last(spec.sort_key))
             else:
                 out = df.repartition(layout.files)

@@ -49,9 +49,13 @@ class ByKey:
 
 @dataclass(frozen=True)
 class Replicated:
-    """A small table written as ``files`` files, joined by copying it to every task when proven small."""
+    """A small table, joined by copying it whole to every task when proven small.
 
-    files: int = 1
+    With ``files`` unset, adaptive execution sizes the written files (one for
+    a small table, more as it grows); each file is sorted by the sort column.
+    """
+
+    files: int | None = None
 
 
 @dataclass(frozen=True)
