@@ -184,10 +184,10 @@ def validate_report_sql(specs, tables_sql: str, unique_keys=("songplays",)) -> s
                 f"SELECT '{s.name}', 'length', '{c.name}', COUNT(*) FILTER (WHERE strlen(\"{c.name}\") > {c.max_bytes}) FROM {t}"
             )
         if s.name in unique_keys:
-            parts.append(f"SELECT '{s.name}', 'primary_key', '{s.key}', 0")
+            parts.append(f"SELECT '{s.name}', 'primary_key', '{s.key}', CAST(0 AS BIGINT)")
         else:
             parts.append(
-                f"SELECT '{s.name}', 'primary_key', '{s.key}', COALESCE(SUM(n), 0) FROM "
+                f"SELECT '{s.name}', 'primary_key', '{s.key}', CAST(COALESCE(SUM(n), 0) AS BIGINT) FROM "
                 f"(SELECT COUNT(*) AS n FROM {t} GROUP BY {s.key} HAVING COUNT(*) > 1 OR {s.key} IS NULL)"
             )
     return f"WITH {tables_sql}\n" + "\nUNION ALL\n".join(parts)
