@@ -66,6 +66,8 @@ def test_colocated_join_moves_no_rows(spark):
 
 def test_bucket_laws(spark):
     report = jobs.layout_by_key(spark, D)
+    # Grouping and joining both stored tables by song_id moves no rows.
+    assert "Exchange" not in _plan(report)
     rows = report.collect()
     assert rows and all(0 <= r["fact_bucket"] < 16 and r["fact_bucket"] == r["song_bucket"] for r in rows)
     wh = jobs._stored_star(spark, D, ["songplays"], "bucket-laws")

@@ -27,10 +27,10 @@ def fits_broadcast(df: DataFrame, row_bytes: int, max_bytes: int = DEFAULT_BROAD
     return df.limit(limit_rows + 1).count() <= limit_rows
 
 
-def _join_on(big: DataFrame, small: DataFrame, big_keys, small_keys, how: str, extra=None) -> DataFrame:
+def _join_on(big: DataFrame, small: DataFrame, big_keys, small_keys, how: str) -> DataFrame:
     """Join two aliased sides and keep big's columns then small's (none for semi/anti joins)."""
     left, right = big.alias("_l"), small.alias("_r")
-    cond: Column | None = extra
+    cond: Column | None = None
     for bk, sk in zip(big_keys, small_keys):
         term = F.col(f"_l.`{bk}`") == F.col(f"_r.`{sk}`")
         cond = term if cond is None else cond & term
