@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -52,22 +53,28 @@ def test_epoch_conversion_ignores_the_session_zone(spark):
     assert got[0]["d"] == dt.date(2025, 11, 30)
 
 
+def _shuffles(plan: str) -> int:
+    """Shuffle exchanges in a plan (broadcasts are not shuffles)."""
+    return len(re.findall(r"(?<!Broadcast)Exchange ", plan))
+
+
 def test_colocated_join_moves_no_rows(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         joined = jobs.join_colocated(spark, D)
         plan = _plan(joined)
         assert "SortMergeJoin" in plan
-        assert "Exchange hashpartitioning" not in plan
+        assert _shuffles(plan) == 0
         joined.collect()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
 def test_bucket_laws(spark):
     report = jobs.layout_by_key(spark, D)
-    # Grouping and joining both stored tables by song_id moves no rows.
-    assert "Exchange" not in _plan(report)
+    # Grouping and joining both stored tables by song_id shuffles no rows.
+    assert _shuffles(_plan(report)) == 0
     rows = report.collect()
     assert rows and all(0 <= r["fact_bucket"] < 16 and r["fact_bucket"] == r["song_bucket"] for r in rows)
     wh = jobs._stored_star(spark, D, ["songplays"], "bucket-laws")
@@ -81,7 +88,7 @@ def test_bucket_laws(spark):
 def test_replicated_join_keeps_the_fact_partitioning(spark):
     plan = _plan(jobs.layout_replicated(spark, D))
     assert plan.count("BroadcastHashJoin") == 2
-    assert "Exchange hashpartitioning" not in plan
+    assert _shuffles(plan) == 0
 
 
 def test_sorted_files(spark):
