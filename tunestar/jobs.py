@@ -32,6 +32,7 @@ from tunestar.tables import SONGPLAYS, STAR
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` in ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -47,18 +48,22 @@ def _catalog(spark, data_dir):
 
 
 def songs_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs dimension built in memory from the catalogue."""
     return star.build_songs(_catalog(spark, data_dir))
 
 
 def artists_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artists dimension built in memory from the catalogue."""
     return star.build_artists(_catalog(spark, data_dir))
 
 
 def users_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users dimension built in memory from the event log."""
     return build_users(_events(spark, data_dir))
 
 
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension built in memory from the event log."""
     return build_time(_events(spark, data_dir))
 
 
@@ -70,39 +75,48 @@ def _facts(spark, data_dir):
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played song titles (facts joined to songs, counted per title)."""
     return analytics.top_songs(_facts(spark, data_dir), star.build_songs(_catalog(spark, data_dir)))
 
 
 def daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song plays per calendar day, in date order."""
     return analytics.daily_plays(_facts(spark, data_dir), build_time(_events(spark, data_dir)))
 
 
 def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users with the most plays (facts joined to users)."""
     return analytics.most_active_users(_facts(spark, data_dir), build_users(_events(spark, data_dir)))
 
 
 def songs_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every play with its user's name and song title, ordered by user and title."""
     events, catalog = _events(spark, data_dir), _catalog(spark, data_dir)
     return analytics.songs_by_user(build_songplays(events, catalog), build_users(events), star.build_songs(catalog))
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten artists with the most fact rows, with their names."""
     return analytics.top_artists(_facts(spark, data_dir), star.build_artists(_catalog(spark, data_dir)))
 
 
 def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per hour of the day over the whole period."""
     return analytics.plays_by_hour(_facts(spark, data_dir), build_time(_events(spark, data_dir)))
 
 
 def plays_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per day of the week (0 = Sunday) over the whole period."""
     return analytics.plays_by_weekday(_facts(spark, data_dir), build_time(_events(spark, data_dir)))
 
 
 def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per day and subscription level."""
     return analytics.plays_by_level(_facts(spark, data_dir))
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs dimension ordered by release year, then title."""
     return analytics.sort_songs(star.build_songs(_catalog(spark, data_dir)))
 
 
@@ -110,62 +124,77 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per user and subscription level."""
     return event_reports.events_per_user_level(_events(spark, data_dir))
 
 
 def group_by_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per calendar date of their epoch-millisecond timestamp."""
     return event_reports.events_per_date(_events(spark, data_dir))
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten sessions with the most events."""
     return event_reports.top_sessions(_events(spark, data_dir), 10)
 
 
 def epoch_ms_to_timestamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct event timestamp with its zone-free start time in whole seconds."""
     return event_reports.ts_to_start_time(_events(spark, data_dir))
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct event timestamp with hour, day, ISO week, month, year and weekday."""
     return event_reports.ts_date_parts(_events(spark, data_dir))
 
 
 def cast_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct event timestamp with its calendar date."""
     return event_reports.ts_to_date(_events(spark, data_dir))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct known users with any event, per calendar day."""
     return event_reports.daily_active_users(_events(spark, data_dir))
 
 
 def page_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per page per calendar day."""
     return event_reports.page_counts_by_day(_events(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: events, plays, first and last event time."""
     return event_reports.session_summary(_events(spark, data_dir))
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event rows delivered more than once, with their number of copies."""
     return event_reports.duplicate_rows(_events(spark, data_dir), "copies")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event-log column: rows and missing values."""
     return event_reports.null_profile(_events(spark, data_dir))
 
 
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays the catalogue cannot match, per reported song and artist."""
     return event_reports.unmatched_plays(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def catalog_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song/artist pairs matching several catalogue records, which multiply facts."""
     return event_reports.catalog_fanout(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def user_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users seen at more than one subscription level."""
     return event_reports.user_level_changes(_events(spark, data_dir))
 
 
 def artist_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per artist split into paid and free listeners."""
     return analytics.artist_plays_by_level(_facts(spark, data_dir))
 
 
@@ -288,22 +317,27 @@ def _stored(spark, data_dir, name: str) -> DataFrame:
 
 
 def build_songplays_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check, number and store the fact table; the stored rows."""
     return _stored(spark, data_dir, "songplays")
 
 
 def build_users_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and store the users dimension; the stored rows."""
     return _stored(spark, data_dir, "users")
 
 
 def build_songs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and store the songs dimension; the stored rows."""
     return _stored(spark, data_dir, "songs")
 
 
 def build_artists_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and store the artists dimension; the stored rows."""
     return _stored(spark, data_dir, "artists")
 
 
 def build_time_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and store the time dimension; the stored rows."""
     return _stored(spark, data_dir, "time")
 
 
@@ -332,16 +366,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every NOT NULL column of the five star tables, before any write."""
     tables = star_in_memory(spark, data_dir)
     return _union([checks.null_violations(tables[s.name], s) for s in STAR])
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values repeated or NULL in each star table's declared key."""
     tables = star_in_memory(spark, data_dir)
     return _union([checks.key_violations(tables[s.name], s) for s in STAR])
 
 
 def validate_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rules of all star tables in one report: NOT NULL, byte length, primary key."""
     tables = star_in_memory(spark, data_dir)
     return _union([checks.validate(tables[s.name], s) for s in STAR])
 
@@ -405,16 +442,19 @@ FROM songplays sp JOIN songs s ON sp.song_id = s.song_id"""
 
 
 def songs_released_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs released in the 1990s, read from the stored table sorted by year."""
     wh = _stored_star(spark, data_dir, ["songs"], "songs-between")
     return analytics.songs_released_between(wh.scan("songs"), 1990, 1999)
 
 
 def artist_lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists whose name starts with 'The ', read from the stored table sorted by name."""
     wh = _stored_star(spark, data_dir, ["artists"], "artist-lookup")
     return analytics.artist_lookup_by_name(wh.scan("artists"), "The ")
 
 
 def plays_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of the first week of December 2025, read from the stored table sorted by start time."""
     wh = _stored_star(spark, data_dir, ["songplays"], "plays-between")
     return analytics.plays_between(wh.scan("songplays"), "2025-12-01 00:00:00", "2025-12-08 00:00:00")
 
@@ -449,28 +489,33 @@ def load_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines the staging load rejects, with the reason."""
     wh = new_warehouse(spark, "quarantine-log-lines")
     etl.load_event_log(wh, read_table(spark, data_dir, "log_files"), _paths(spark, data_dir))
     return wh.scan("quarantine_log_lines")
 
 
 def quarantine_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw song files the staging load rejects, with the reason."""
     wh = new_warehouse(spark, "quarantine-song-files")
     etl.load_song_catalog(wh, read_table(spark, data_dir, "song_files"))
     return wh.scan("quarantine_song_files")
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number columns of every raw log line holding one JSON object, converted, with an ok flag."""
     return js.coerce_report(_parsed_lines(spark, data_dir))
 
 
 def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw string values over their staging byte limit, per staging column."""
     events = js.length_report(_parsed_lines(spark, data_dir), js.STAGING_EVENTS)
     songs = js.length_report(_parsed_songs(spark, data_dir), js.STAGING_SONGS)
     return events.unionByName(songs)
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw datasets loaded into staging; rows staged and rejected per table."""
     wh = new_warehouse(spark, "load-staging")
     return etl.load_staging(
         wh, read_table(spark, data_dir, "log_files"), _paths(spark, data_dir), read_table(spark, data_dir, "song_files")
@@ -597,14 +642,17 @@ def merge_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct known users per day, estimated with HyperLogLog++ (1% standard error)."""
     return approximate.approx_daily_active_users(_events(spark, data_dir))
 
 
 def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of played length per day, approximated."""
     return approximate.approx_play_length_quantiles(_events(spark, data_dir))
 
 
 def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played titles estimated from a count-min sketch of the facts."""
     return approximate.approx_top_songs(_facts(spark, data_dir), star.build_songs(_catalog(spark, data_dir)))
 
 
@@ -625,6 +673,7 @@ def stream_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct known users per hour of event time, over the event log read as a stream."""
     sink, checkpoint = _stream_folder(spark, "stream-hourly-users")
     events = event_stream.parquet_stream(spark, f"{data_dir.rstrip('/')}/play_log.parquet")
     event_stream.start_hourly_active_users(events, sink, checkpoint).awaitTermination()
@@ -632,6 +681,7 @@ def stream_hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows built continuously from the event log read as a stream."""
     sink, checkpoint = _stream_folder(spark, "stream-songplays")
     events = event_stream.parquet_stream(spark, f"{data_dir.rstrip('/')}/play_log.parquet")
     event_stream.start_songplays(events, _catalog(spark, data_dir), sink, checkpoint).awaitTermination()
