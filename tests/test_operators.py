@@ -151,3 +151,23 @@ def test_user_upsert_equals_one_pass(spark):
         r = got[uid]
         assert (r["first_name"], r["last_name"], r["gender"], r["level"]) in options
         assert r["last_seen"] == dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(last["ts"]) // 1000)
+
+
+def test_bucket_count_follows_the_warehouse(spark):
+    from tunestar.plans import etl
+    from tunestar.plans.warehouse import Warehouse
+    from tunestar.session import fresh_location
+
+    wh = Warehouse(spark, fresh_location(spark, "four-buckets"), buckets=4)
+    events, catalog = jobs._events(spark, D), jobs._catalog(spark, D)
+    for name in ("songplays", "songs"):
+        etl.append_star_table(wh, name, events, catalog)
+    for name in ("songplays", "songs"):
+        buckets = {r[0] for r in wh.scan(name).select(layout.bucket_of_rows()).distinct().collect()}
+        assert buckets and buckets <= set(range(4))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _shuffles(_plan(layout.colocated_join(wh.scan("songplays"), wh.scan("songs"), "song_id"))) == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
