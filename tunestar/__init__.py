@@ -14,6 +14,7 @@ Modules:
 * ``tunestar.plans``        -- star builds, analytics reports, warehouse and ETL runs
 * ``tunestar.streaming``    -- Structured Streaming loaders and running reports
 * ``tunestar.jobs``         -- ready-made ``(spark, data_dir)`` jobs over a folder of tables
+* ``python -m tunestar``    -- command line: reset the warehouse, run the ETL, run a report
 """
 
 __version__ = "0.1.0"
