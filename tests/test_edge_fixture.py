@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from edge_fixture import EDGE_EVENTS, EDGE_SONGS, default_paths, lines_df, song_files_df
 from tunestar.operators.checks import RuleViolation
@@ -148,3 +149,32 @@ def test_create_and_drop_twice_and_reattach(spark):
     again = Warehouse.open(spark, wh.location)
     assert again.row_count("songplays") == 5
     assert again.row_count("time") == 5
+
+
+def test_fact_match_is_byte_exact(spark):
+    """Trailing blanks, case and Unicode normalisation form all prevent a match."""
+    import unicodedata
+
+    from tunestar.plans import star
+
+    nfc = unicodedata.normalize("NFC", "Ålpha")
+    nfd = unicodedata.normalize("NFD", "Ålpha")
+    assert nfc != nfd
+    # Made-up plays and catalogue records for the test.
+    events = spark.createDataFrame(
+        [("NextSong", nfc, "Ann", 1000, 1), ("NextSong", nfd, "Ann", 2000, 2), ("NextSong", "Alpha ", "Ann", 3000, 3),
+         ("NextSong", "alpha", "Ann", 4000, 4), ("nextsong", "Alpha", "Ann", 5000, 5), ("NextSong", "Alpha", "Ann", 6000, 6),
+         ("NextSong", None, "Ann", 7000, 7)],
+        "page string, song string, artist string, ts bigint, userId int",
+    )
+    for c in ("level", "location", "userAgent"):
+        events = events.withColumn(c, F.lit(None).cast("string"))
+    events = events.withColumn("sessionId", F.lit(1))
+    catalog = spark.createDataFrame(
+        [(nfc, "Ann", "SO1", "AR1"), ("Alpha", "Ann", "SO2", "AR1"), ("Alpha", "Ann", "SO3", "AR1"), (None, "Ann", "SO4", "AR1")],
+        "title string, artist_name string, song_id string, artist_id string",
+    )
+    for broadcast_limit in (64 * 1024 * 1024, 0):
+        facts = star.build_songplays(events, catalog, max_broadcast_bytes=broadcast_limit, salt_buckets=3)
+        got = sorted((r["user_id"], r["song_id"]) for r in facts.collect())
+        assert got == [(1, "SO1"), (6, "SO2"), (6, "SO3")]
