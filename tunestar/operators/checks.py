@@ -4,8 +4,8 @@ Parquet tables accept ``NOT NULL`` in DDL and then store NULLs, and they reject
 primary keys, so the declared rules of a :class:`~tunestar.tables.TableSpec`
 are checked here.  NOT NULL and length rules are counted in one aggregate pass
 over the table (one ``count_if`` per rule) and any violation fails the write;
-primary keys are reported, never enforced, as the warehouse does not enforce
-them either.
+primary keys are reported, never enforced: the tables keep repeated keys by
+design (a dimension row per distinct tuple) and the reports make them visible.
 """
 
 from __future__ import annotations

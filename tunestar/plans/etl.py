@@ -1,6 +1,6 @@
 """ETL runs: staging loads, the star build, and their restartable and incremental forms.
 
-The order is the warehouse's: reset the schema, load the event log, then the
+The order: reset the schema, load the event log, then the
 song catalogue, into staging; then build and append ``songplays``, ``users``,
 ``songs``, ``artists`` and ``time``, each checked before it is written.
 

@@ -2,8 +2,7 @@
 
 Every build is a pure ``DataFrame -> DataFrame`` function over the staged event
 log (camelCase columns of ``staging_events``) and the staged song catalogue
-(columns of ``staging_songs``).  The rules follow the warehouse's inserts
-exactly, including their surprises:
+(columns of ``staging_songs``).  The rules, including their surprises:
 
 * Facts pair every ``NextSong`` event with *every* catalogue record of the same
   title and artist name, compared byte for byte.  Unmatched plays vanish and
