@@ -149,3 +149,28 @@ def test_stream_staging_equals_batch_load(spark):
     assert sorted(map(tuple, jobs.stream_load_event_log(spark, D).collect()), key=str) == sorted(
         map(tuple, jobs.load_event_log(spark, D).select(*STAGING_EVENTS.names).collect()), key=str
     )
+
+
+def test_stream_staging_survives_a_failed_batch(spark):
+    """A micro-batch that dies after staging its rows is replayed without staging them twice."""
+    lines, paths, _ = _inputs(spark)
+    expected = _staged(jobs.load_event_log(spark, D).collect())
+    wh = Warehouse(spark, fresh_location(spark, "stream-crash"))
+    checkpoint = fresh_location(spark, "stream-crash-checkpoint")
+    original = wh.append
+
+    def dies_before_done(name, df, **kw):
+        if name == "loaded_log_files" and df.where("state = 'done'").limit(1).count():
+            raise Stop("before the batch was marked done")
+        original(name, df, **kw)
+
+    wh.append = dies_before_done
+    source = f"{D}/log_files.parquet"
+    q = event_stream.start_log_staging(event_stream.parquet_stream(spark, source), wh, paths, checkpoint, lines_given=True)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    assert wh.row_count("staging_events") > 0
+    wh.append = original
+    q = event_stream.start_log_staging(event_stream.parquet_stream(spark, source), wh, paths, checkpoint, lines_given=True)
+    q.awaitTermination()
+    assert _staged(etl.staged_event_rows(wh).collect()) == expected
