@@ -174,3 +174,30 @@ def test_stream_staging_survives_a_failed_batch(spark):
     q = event_stream.start_log_staging(event_stream.parquet_stream(spark, source), wh, paths, checkpoint, lines_given=True)
     q.awaitTermination()
     assert _staged(etl.staged_event_rows(wh).collect()) == expected
+
+
+def test_fact_stream_survives_a_failed_batch(spark, monkeypatch):
+    """A micro-batch that dies between writing its facts and its id marker is replayed exactly."""
+    catalog = spark.read.parquet(f"{D}/song_catalog.parquet")
+    base = fresh_location(spark, "fact-stream-crash")
+    sink, checkpoint = f"{base}/facts", f"{base}/checkpoint"
+    original = event_stream.write_batch
+    calls = {"n": 0}
+
+    def dies_on_the_marker(df, location, batch_id):
+        if location.endswith("_next_ids") and calls["n"] == 0:
+            calls["n"] += 1
+            raise Stop("after the facts, before the id marker")
+        original(df, location, batch_id)
+
+    monkeypatch.setattr(event_stream, "write_batch", dies_on_the_marker)
+    source = f"{D}/play_log.parquet"
+    q = event_stream.start_songplays(event_stream.parquet_stream(spark, source), catalog, sink, checkpoint)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    q = event_stream.start_songplays(event_stream.parquet_stream(spark, source), catalog, sink, checkpoint)
+    q.awaitTermination()
+    facts = event_stream.songplays_total(spark, sink)
+    ids = [r[0] for r in facts.select("songplay_id").collect()]
+    assert sorted(ids) == list(range(len(ids)))
+    assert len(ids) == jobs.build_songplays_stored(spark, D).count()
