@@ -218,7 +218,8 @@ class Warehouse:
         numbering the rows from the stored maximum plus one.
         """
         spec = self.spec(name)
-        if not self.exists(name):
+        created = not self.exists(name)
+        if created:
             self.create(spec)
         target_cols = [c for c in spec.columns if c.name != identity]
         body_spec = TableSpec(spec.name, tuple(target_cols), None, spec.layout, spec.sort_key)
@@ -226,7 +227,8 @@ class Warehouse:
         if materialize:
             rows = reliable_checkpoint(rows)
         if identity:
-            rows = self._checked_and_numbered(rows, body_spec, identity, self.next_id(spec), check)
+            start = 0 if created else self.next_id(spec)
+            rows = self._checked_and_numbered(rows, body_spec, identity, start, check)
         elif check:
             enforce(rows, body_spec)
         self.laid_out(rows.select(*spec.names), spec).write.insertInto(self.table(name))
