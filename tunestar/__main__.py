@@ -48,7 +48,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = configure(SparkSession.builder.appName("tunestar")).getOrCreate()
+    builder = SparkSession.builder.appName("tunestar").config("spark.ui.enabled", "false")
+    spark = configure(builder).getOrCreate()
     if args.command == "report":
         job = getattr(jobs, args.name, None)
         if job is None or not callable(job):
