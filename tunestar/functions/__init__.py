@@ -4,6 +4,7 @@ from tunestar.functions.dates import (
     calendar_parts,
     epoch_ms_to_timestamp,
     event_date,
+    hour_start,
     iso_week,
     weekday_sunday0,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "calendar_parts",
     "epoch_ms_to_timestamp",
     "event_date",
+    "hour_start",
     "iso_week",
     "to_decimal0",
     "to_double",
