@@ -192,3 +192,19 @@ def test_nested_and_index_paths(spark):
         7, "Ada", "Lee", "NextSong", "Alpha"
     )
     assert (good[2]["userId"], good[2]["page"], good[2]["song"]) == (8, "Home", None)
+
+
+def test_length_report_counts_bytes_not_characters(spark):
+    # Made-up lines for the test: 129 two-byte characters are 258 bytes.
+    lines = [
+        json.dumps({"userAgent": "é" * 129, "gender": "F"}),
+        json.dumps({"userAgent": "e" * 256, "gender": "MF"}),
+        json.dumps({"userAgent": "e" * 257}),
+        '{"userAgent": "' + "x" * 300,
+    ]
+    df = spark.createDataFrame([("f", i + 1, l) for i, l in enumerate(lines)], "file string, line_no int, line string")
+    report = {r["column_name"]: (r["max_bytes"], r["violations"])
+              for r in js.length_report(js.parse_event_lines(df, js.default_paths()), STAGING_EVENTS).collect()}
+    assert report["userAgent"] == (256, 2)
+    assert report["gender"] == (1, 1)
+    assert report["artist"] == (256, 0)
