@@ -73,3 +73,15 @@ def test_double_conversion_keeps_numbers_and_flags_text(spark, texts):
             assert (v, good) == (None, False)
         else:
             assert good and v == float(t)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.integers(min_value=0, max_value=400), st.integers(min_value=1, max_value=12), st.integers(min_value=0, max_value=10**6))
+def test_identity_ids_are_dense_for_any_partitioning(spark, rows, parts, start):
+    from tunestar.operators.keys import with_identity
+
+    df = spark.range(rows).repartition(parts).select(F.lit("same").alias("v"))
+    path = jobs.fresh_location(spark, "identity-property")
+    df.write.parquet(path)
+    numbered = with_identity(spark.read.parquet(path), "rid", start)
+    assert sorted(r["rid"] for r in numbered.collect()) == list(range(start, start + rows))
