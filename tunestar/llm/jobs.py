@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunestar.llm import exact_dedup, language, mixing, packing, simhash
+from tunestar.llm import (
+    exact_dedup,
+    language,
+    licences,
+    mixing,
+    packing,
+    page_text,
+    private_data,
+    simhash,
+    spot_signatures,
+    warc,
+)
+from tunestar.session import fresh_location
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +49,30 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from two thirds of them."""
     return language.predict_languages(_table(spark, data_dir, "documents"))
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of the documents that declare or contain a known licence."""
+    return licences.scan_licences(_table(spark, data_dir, "documents"))
+
+
+def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of e-mail and IP addresses, card and phone numbers in every document."""
+    return private_data.find_private_data(_table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web pages written to WARC archives and read back from them."""
+    folder = fresh_location(spark, "archives")
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).drop("url")
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(_table(spark, data_dir, "pages"))
+
+
+def compare_edited_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how close edited copies and neighbours come to them."""
+    return spot_signatures.compare_edits(_table(spark, data_dir, "documents"))
