@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,25 @@ def pairs(word: Column) -> Column:
     return F.zip_with(F.concat(end, word), F.concat(word, end), lambda a, b: F.concat_ws(" ", a, b))
 
 
+def telling_words(templates: list[list[str]], reach: float) -> list[str]:
+    """Words of which a text needs at least one to be like any of the templates.
+
+    A text that is alike shares a ``reach`` of a template's pairs or more.
+    Words are picked until, for each template, the pairs without them are fewer;
+    long words that many templates use come first.
+    """
+    picked: set[str] = set()
+
+    def open_templates() -> list[list[str]]:
+        left = [sum(not picked & {a, b} for a, b in zip(["", *t], [*t, ""], strict=True)) for t in templates]
+        return [t for t, n in zip(templates, left, strict=True) if n >= reach * (len(t) + 1)]
+
+    while rest := open_templates():
+        uses = Counter(w for t in rest for w in set(t) - picked)
+        picked.add(max(sorted(uses), key=lambda w: uses[w] * len(w) ** 2))
+    return sorted(picked)
+
+
 def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
     """Passages of ``docs`` that are at least ``least`` like a licence template.
 
@@ -32,23 +54,28 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     A passage that a document repeats counts once; repeated rows count each for
     themselves.  NULL and empty texts have none; other columns are ignored.
 
-    Two texts can't be alike unless their sizes are, so only passages within
-    the bounds that a template's size and ``least`` leave are cut into pairs of
+    Passages without any of the :func:`telling_words` are passed over.  Two
+    texts can't be alike unless their sizes are, so only passages within the
+    bounds that a template's size and ``least`` leave are cut into pairs of
     words.  ``templates`` is a given list and small, which is why it is
     broadcast; pairs that no template has end there.
     """
     reach = least / (2 - least)
     listed = docs.sparkSession.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, text string")
     known = listed.select("template", "licence", words(F.col("text")).alias("words"))
+    telling = telling_words([r["words"] for r in known.select("words").collect()], reach)
     known = known.select("template", "licence", (F.size("words") + 1).alias("size"), F.explode(pairs(F.col("words"))).alias("pair"))
     known = known.groupBy("template", "licence", "size", "pair").agg(F.count("*").alias("uses"))
     sizes = known.agg(F.min("size"), F.max("size")).first()
 
     text = F.col("text")
     parts = F.array_distinct(F.concat(F.array(text), F.split(text, r"\r?\n[ \t]*\r?\n"), F.split(text, r"\r?\n")))
-    passages = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.explode(parts).alias("passage"))
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text", F.lower("text").alias("lower"))
+    telling_rows = rows.where(reduce(Column.__or__, [F.contains("lower", F.lit(w)) for w in telling]))
+    passages = telling_rows.select("doc_id", "row", F.explode(parts).alias("passage"))
     worded = passages.select("*", words(F.col("passage")).alias("words")).select("*", F.coalesce(F.size("words") + 1, F.lit(0)).alias("n"))
-    fitting = F.when(F.col("n").between(sizes[0] * reach, sizes[1] / reach), pairs(F.col("words")))
+    candidate = F.col("n").between(sizes[0] * reach, sizes[1] / reach) & F.arrays_overlap("words", F.array(*map(F.lit, telling)))
+    fitting = F.when(candidate, pairs(F.col("words")))
     met = (
         worded.select("doc_id", "row", "passage", "n", F.explode(fitting).alias("pair"))
         .join(F.broadcast(known), "pair")
@@ -60,3 +87,4 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     alike = shared.groupBy(*passage, "n", "template", "licence", "size").agg(dice).where(F.col("dice") >= least)
     best = alike.groupBy(*passage).agg(F.max(F.struct("dice", (-F.col("template")).alias("order"), "licence")).alias("best"))
     return best.select("doc_id", "best.licence", (-F.col("best.order")).alias("template"), "best.dice", "passage")
+
