@@ -6,13 +6,6 @@ from pyspark.sql import SparkSession
 
 from tunestar.session import configure
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(DATA_ROOT, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tunestar-tests-")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from tunestar import jobs
 from tunestar.plans import etl
 from tunestar.plans.warehouse import Warehouse

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from data_folders import data_dir
 from tunestar import jobs
 from tunestar.sources import json_staging as js
 from tunestar.tables import STAGING_EVENTS, STAGING_SONGS

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from tunestar import jobs
 from tunestar.functions.values import to_double, to_whole
 from tunestar.plans import maintenance

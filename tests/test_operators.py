@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from tunestar import jobs
 from tunestar.functions.dates import epoch_ms_to_timestamp, event_date
 from tunestar.operators import layout

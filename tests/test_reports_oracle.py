@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from data_folders import data_dir
 from oracle import assert_same, duck
 from tunestar import jobs
 from tunestar.plans import analytics, event_reports, star

@@ -1,13 +1,14 @@
 """Command line: reset the warehouse, run the ETL from raw JSON, or run a report.
 
     python -m tunestar reset   --warehouse PATH
-    python -m tunestar etl     --warehouse PATH --logs PATH --songs PATH [--paths TABLE] [--buckets N] [--restart]
+    python -m tunestar etl     --warehouse PATH --logs PATH --songs PATH [--paths TABLE] [--buckets N] [--restart | --strict]
     python -m tunestar report  NAME --data DIR [--rows N]
 
 ``etl`` reads every JSON file below ``--logs`` and ``--songs`` (nested folders
 included); ``--paths`` names a Parquet table of (col_no, column_name,
 json_path) mapping log keys to staging columns, by default each column's own
-key.  ``--restart`` runs the restartable form, which resumes after a stop.
+key.  ``--restart`` runs the restartable form, which resumes after a stop;
+``--strict`` ends the run at the first load with a bad line or file.
 ``report`` runs one of the jobs of :mod:`tunestar.jobs` over a folder of
 Parquet tables and shows its first rows.
 """
@@ -38,7 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--songs", required=True)
     e.add_argument("--paths")
     e.add_argument("--buckets", type=int)
-    e.add_argument("--restart", action="store_true")
+    mode = e.add_mutually_exclusive_group()
+    mode.add_argument("--restart", action="store_true")
+    mode.add_argument("--strict", action="store_true")
     q = sub.add_parser("report", help="run one report over a folder of Parquet tables")
     q.add_argument("name")
     q.add_argument("--data", required=True)
@@ -66,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.restart:
         counts = etl.restart_etl(wh, lines, paths, songs)
     else:
-        counts = etl.run_etl(wh, lines, paths, songs)
+        counts = etl.run_etl(wh, lines, paths, songs, args.strict)
     counts.show(truncate=False)
     return 0
 

@@ -6,7 +6,7 @@ literal text of a JSON number.  Numbers may arrive either way.  The rules:
 * a value that is NULL, or empty after trimming, converts to NULL;
 * integer columns take an optional sign and digits only, within the column's
   range (32-bit ``int``, 64-bit ``bigint``);
-* double columns take anything Spark reads as a double;
+* double columns take decimal numbers, with or without an exponent;
 * decimal(18,0) columns take any number and round it to a whole number, half
   away from zero (200.5 gives 201).
 
@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _blank_to_null(raw: Column) -> Column:
@@ -41,15 +42,13 @@ def to_whole(raw: Column, dtype: str = "int") -> tuple[Column, Column]:
 
 def to_double(raw: Column) -> tuple[Column, Column]:
     text = _blank_to_null(raw)
-    return _result(text, text.try_cast("double"))
+    return _result(text, F.when(text.rlike(NUMBER), text.try_cast("double")))
 
 
 def to_decimal0(raw: Column) -> tuple[Column, Column]:
     """Any number, rounded half away from zero to decimal(18,0)."""
     text = _blank_to_null(raw)
-    exact = text.try_cast("decimal(38,10)")
-    value = F.round(exact, 0).try_cast("decimal(18,0)")
-    return _result(text, value)
+    return _result(text, F.when(text.rlike(NUMBER), text.try_cast("decimal(18,0)")))
 
 
 def byte_length(s: Column) -> Column:

@@ -343,7 +343,7 @@ def build_time_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows numbered 0..n-1 without a global sort."""
-    return with_identity(reliable_checkpoint(_facts(spark, data_dir)), "songplay_id", 0)
+    return with_identity(_facts(spark, data_dir), "songplay_id")
 
 
 def star_in_memory(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -354,7 +354,7 @@ def star_in_memory(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     through Spark's exchange reuse instead of rebuilding it.
     """
     tables = star.build_star(_events(spark, data_dir), _catalog(spark, data_dir))
-    tables["songplays"] = with_identity(reliable_checkpoint(tables["songplays"]), "songplay_id", 0)
+    tables["songplays"] = with_identity(tables["songplays"], "songplay_id")
     return tables
 
 

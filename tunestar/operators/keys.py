@@ -2,13 +2,10 @@
 
 An identity column numbers the rows of each insert from the table's current
 maximum plus one.  A global ``row_number()`` window would pull every row into
-one task, so instead each input partition numbers its own rows
-(``monotonically_increasing_id`` minus the partition's base) and adds the count
-of all rows in earlier partitions.  The per-partition counts are one row per
-partition, a table bounded by the partition count, so broadcasting it is safe.
-
-The input must have a stable partitioning across the two passes (counting and
-numbering); pass a checkpointed or freshly read DataFrame.
+one task, so rows are numbered by where they are stored: their position in
+their file plus the rows of all earlier files.  Neither depends on how files
+are split into tasks, so executors may come and go between passes.  The counts
+are one small row per file, which is what is broadcast.
 """
 
 from __future__ import annotations
@@ -16,32 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestar.session import reliable_checkpoint
 
-def tag_partitions(df: DataFrame) -> DataFrame:
-    """``df`` with its partition id ``_pid`` and ``_mono`` (partition id << 33 plus row number)."""
-    return df.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
-
-
-def number_rows(tagged: DataFrame, offsets: DataFrame, name: str, start: int, columns: list[str]) -> DataFrame:
-    """Prepend ``name`` = start + rows in earlier partitions + row number within the partition."""
-    base = F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    ident = (F.lit(start).cast("bigint") + F.col("_offset") + (F.col("_mono") - base)).alias(name)
-    return tagged.join(F.broadcast(offsets), "_pid").select(ident, *[F.col(c) for c in columns])
 
+def number_stored(stored: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Prepend a bigint column ``name`` numbering the rows ``start``, ``start+1``, ...
 
-def offsets_from_counts(spark, counts: dict[int, int]) -> DataFrame:
-    """(_pid, _offset) from the row count of each partition (one entry per partition)."""
-    rows, running = [], 0
-    for pid in sorted(counts):
-        rows.append((pid, running))
-        running += counts[pid]
-    return spark.createDataFrame(rows, "_pid int, _offset bigint")
+    ``stored`` must be a plain, unfiltered read of Parquet files.
+    """
+    place = stored.metadataColumn("_metadata")
+    placed = stored.withColumns({"_file": place["file_path"], "_row": place["row_index"]})
+    counts = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    ident = (F.lit(start).cast("bigint") + F.col("_offset") + F.col("_row")).alias(name)
+    return placed.join(F.broadcast(offsets), "_file").select(ident, *stored.columns)
 
 
 def with_identity(df: DataFrame, name: str, start: int = 0) -> DataFrame:
-    """Prepend a bigint column ``name`` numbering the rows ``start``, ``start+1``, ..."""
-    tagged = tag_partitions(df)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return number_rows(tagged, offsets, name, start, df.columns)
+    """Store ``df`` in the shared folder and number its rows as :func:`number_stored` does."""
+    return number_stored(reliable_checkpoint(df), name, start)

@@ -72,10 +72,12 @@ def _stage(wh, parsed, table, good_rows, quarantine, bad_rows, strict) -> tuple[
     return int(tally["good"]), int(tally["bad"])
 
 
-def load_staging(wh: Warehouse, lines: DataFrame, paths: dict[str, str], song_files: DataFrame) -> DataFrame:
+def load_staging(
+    wh: Warehouse, lines: DataFrame, paths: dict[str, str], song_files: DataFrame, strict: bool = False
+) -> DataFrame:
     """Load events, then songs; one row per staging table with rows loaded and rejected."""
-    ev = load_event_log(wh, lines, paths)
-    so = load_song_catalog(wh, song_files)
+    ev = load_event_log(wh, lines, paths, strict)
+    so = load_song_catalog(wh, song_files, strict)
     return wh.spark.createDataFrame(
         [("staging_events", ev[0], ev[1]), ("staging_songs", so[0], so[1])],
         "table_name string, rows_loaded bigint, rows_rejected bigint",
@@ -104,9 +106,14 @@ def append_star_table(wh: Warehouse, name: str, events: DataFrame, catalog: Data
 STAR_ORDER = ["songplays", "users", "songs", "artists", "time"]
 
 
-def run_etl(wh: Warehouse, lines: DataFrame, paths: dict[str, str], song_files: DataFrame) -> DataFrame:
-    """Load staging, then build and append the five star tables; (table_name, row_count) for all seven."""
-    load_staging(wh, lines, paths, song_files)
+def run_etl(
+    wh: Warehouse, lines: DataFrame, paths: dict[str, str], song_files: DataFrame, strict: bool = False
+) -> DataFrame:
+    """Load staging, then build and append the five star tables; (table_name, row_count) for all seven.
+
+    With ``strict``, the first load that meets bad input ends the run.
+    """
+    load_staging(wh, lines, paths, song_files, strict)
     events, catalog = wh.scan("staging_events"), wh.scan("staging_songs")
     for name in STAR_ORDER:
         append_star_table(wh, name, events, catalog)
@@ -193,6 +200,7 @@ def load_new_log_files(wh: Warehouse, lines: DataFrame, paths: dict[str, str]) -
     files = fresh.select("file").distinct()
     if files.isEmpty():
         return 0, 0
+    unfinished = reliable_checkpoint(pending.join(files, "file", "left_semi"))  # before this load's own marks
     load_id = uuid.uuid4().hex[:12]
     marks = files.select("file", F.lit(STARTED).alias("state"), F.lit(load_id).alias("load_id"))
     wh.append("loaded_log_files", marks, check=False, materialize=False)
@@ -201,8 +209,7 @@ def load_new_log_files(wh: Warehouse, lines: DataFrame, paths: dict[str, str]) -
     # Lines of a load that stopped half-way may already be stored: skip them.
     # Only the files of that load are looked up, so the usual case reads no
     # stored rows at all.
-    if not pending.isEmpty():
-        unfinished = pending.join(files, "file", "left_semi")
+    if not unfinished.isEmpty():
         stored = (
             wh.scan("staging_events").select("file", "line_no")
             .unionByName(wh.scan("quarantine_log_lines").select("file", "line_no"))

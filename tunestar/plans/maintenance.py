@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.dates import epoch_ms_to_timestamp
 from tunestar.operators.checks import enforce
-from tunestar.operators.keys import with_identity
+from tunestar.operators.keys import number_stored
 from tunestar.plans.star import FACT_COLUMNS, build_songplays
 from tunestar.session import reliable_checkpoint
-from tunestar.tables import SONGPLAYS, USERS, Col, Replicated, TableSpec
+from tunestar.tables import SONGPLAYS, Col, TableSpec
 
 # --- facts partitioned by day -----------------------------------------------------
 
@@ -49,7 +49,7 @@ def _numbered_facts(wh, table: str, facts: DataFrame) -> DataFrame:
     rows = reliable_checkpoint(facts.select(*FACT_COLUMNS))
     enforce(rows, TableSpec("songplays", SONGPLAYS.columns[1:]))
     top = wh.spark.table(table).agg(F.max("songplay_id")).first()[0]
-    numbered = with_identity(rows, "songplay_id", 0 if top is None else int(top) + 1)
+    numbered = number_stored(rows, "songplay_id", 0 if top is None else int(top) + 1)
     return numbered.withColumn("play_date", F.col("start_time").cast("date"))
 
 
@@ -83,14 +83,6 @@ def replace_day(wh, table: str, events: DataFrame, catalog: DataFrame, day: dt.d
 
 # --- latest user profile ---------------------------------------------------------------
 
-LATEST_USERS = TableSpec(
-    "users_latest",
-    USERS.columns
-    + (Col("last_seen", "timestamp_ntz"), Col("last_ts", "bigint"), Col("last_arrived_at", "timestamp")),
-    key="user_id",
-    layout=Replicated(),
-)
-
 PROFILE = ["first_name", "last_name", "gender", "level"]
 
 
@@ -135,16 +127,13 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
 def upsert_users(wh, batch: DataFrame) -> None:
     """Merge one batch of events into ``users_latest``: new users inserted, changed ones updated.
 
-    The merged state is written to a new folder and the table re-pointed to
-    it, so the stored state is never read and overwritten in one job.
+    The merged state is written to a new folder, and the table points there
+    only once it is complete; a stop before that leaves the earlier state.
     """
     if not wh.exists("users_latest"):
-        wh.specs["users_latest"] = LATEST_USERS
-        wh.create(LATEST_USERS)
+        wh.create(wh.spec("users_latest"))
     merged = merge_latest(wh.scan("users_latest"), latest_profiles(batch))
-    merged = reliable_checkpoint(merged)
-    wh.renew("users_latest")
-    wh.append("users_latest", merged, check=False, materialize=False)
+    wh.replace("users_latest", merged)
 
 
 # Reference SQL (DuckDB): facts from rows that arrived before the cut-off for

@@ -34,8 +34,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.operators.checks import enforce, raise_on, rule_columns
-from tunestar.operators.keys import number_rows, offsets_from_counts, tag_partitions
+from tunestar.operators.checks import enforce
+from tunestar.operators.keys import number_stored
 from tunestar.session import reliable_checkpoint
 from tunestar.tables import ALL_TABLES, BY_NAME, ByKey, Even, Replicated, TableSpec
 
@@ -109,9 +109,13 @@ class Warehouse:
             self._register(spec, folder)
             entries.append((spec.name, folder, now))
         if entries:
-            self.spark.createDataFrame(
-                entries, "table_name string, folder string, registered_at timestamp_ntz"
-            ).coalesce(1).write.mode("append").parquet(self.manifest_path)
+            self._record(entries)
+
+    def _record(self, entries: list[tuple]) -> None:
+        """Note in the manifest which folder each table uses from now on."""
+        self.spark.createDataFrame(
+            entries, "table_name string, folder string, registered_at timestamp_ntz"
+        ).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def drop(self, spec: TableSpec) -> None:
         """Unregister ``spec``; its files stay where they are."""
@@ -131,7 +135,11 @@ class Warehouse:
     def open(
         cls, spark: SparkSession, location: str, database: str | None = None, buckets: int | None = None
     ) -> "Warehouse":
-        """Re-attach the tables a manifest under ``location`` names (latest folder per table)."""
+        """Re-attach the tables a manifest under ``location`` names (latest folder per table).
+
+        These are all tables the warehouse has had: the seven main ones, and the
+        ledgers and quarantine tables that restarts and incremental loads read.
+        """
         wh = cls(spark, location, database, buckets=buckets)
         try:
             manifest = spark.read.parquet(wh.manifest_path)
@@ -139,7 +147,7 @@ class Warehouse:
             return wh
         latest = manifest.groupBy("table_name").agg(F.max_by("folder", "registered_at").alias("folder"))
         for row in latest.collect():
-            if row["table_name"] in wh.specs:
+            if row["table_name"] in wh.specs or row["table_name"] in BY_NAME:
                 wh._register(wh.spec(row["table_name"]), row["folder"])
         return wh
 
@@ -224,32 +232,14 @@ class Warehouse:
         target_cols = [c for c in spec.columns if c.name != identity]
         body_spec = TableSpec(spec.name, tuple(target_cols), None, spec.layout, spec.sort_key)
         rows = self.positional(df, body_spec)
-        if materialize:
+        if materialize or identity:
             rows = reliable_checkpoint(rows)
-        if identity:
-            start = 0 if created else self.next_id(spec)
-            rows = self._checked_and_numbered(rows, body_spec, identity, start, check)
-        elif check:
+        if check:
             enforce(rows, body_spec)
+        if identity:
+            rows = number_stored(rows, identity, 0 if created else self.next_id(spec))
         self.laid_out(rows.select(*spec.names), spec).write.insertInto(self.table(name))
 
-    def _checked_and_numbered(self, rows: DataFrame, spec: TableSpec, identity: str, start: int, check: bool) -> DataFrame:
-        """One pass for both the table rules and the per-partition row counts the ids need.
-
-        The pass returns one row per partition (rule counts and row count), a
-        result bounded by the partition count; the ids are then assigned
-        without a global sort.
-        """
-        rules = rule_columns(spec) if check else []
-        tagged = tag_partitions(rows)
-        stats = tagged.groupBy("_pid").agg(
-            F.count(F.lit(1)).alias("_n"), *[expr.alias(f"_r{i}") for i, (_, _, expr) in enumerate(rules)]
-        ).collect()
-        totals = [(r, c, sum(int(s[f"_r{i}"]) for s in stats)) for i, (r, c, _) in enumerate(rules)]
-        raise_on(spec, totals)
-        offsets = offsets_from_counts(self.spark, {int(s["_pid"]): int(s["_n"]) for s in stats})
-        return number_rows(tagged, offsets, identity, start, rows.columns)
-
     def renew(self, name: str) -> str:
         """Register table ``name`` at a new empty folder; returns the folder.
 
@@ -266,5 +256,13 @@ class Warehouse:
         return rows[0]["data_type"]
 
     def attach(self, name: str, folder: str) -> None:
-        """Register table ``name`` at an existing ``folder``."""
+        """Register table ``name`` at an existing ``folder``, also for later sessions."""
+        self._record([(name, folder, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))])
         self._register(self.spec(name), folder)
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Write ``df`` as the whole content of the unbucketed table ``name``, then point the table to it."""
+        spec = self.spec(name)
+        folder = f"{self.location}/{name}/{_stamp()}"
+        self.laid_out(self.positional(df, spec), spec).write.parquet(folder)
+        self.attach(name, folder)

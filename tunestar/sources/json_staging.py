@@ -76,10 +76,19 @@ WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def _one_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object."""
-    single = F.call_function("json_array_length", F.concat(F.lit("["), text, F.lit("]"))) == 1
+    """True when ``text`` is exactly one JSON object.
+
+    The strict parser rejects single quotes but reads the first value only.
+    Text after it shows in arrays that go on behind ``text``: each added element
+    counts only if ``text`` doesn't close the array itself.
+    """
+
+    def length(added: str) -> Column:
+        return F.call_function("json_array_length", F.concat(F.lit("["), text, F.lit(added + "]")))
+
+    single = (length(",0") == 2) & (length(",0,0") == 3)
     opens_object = F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{")
-    return F.coalesce(single & opens_object, F.lit(False))
+    return F.coalesce(opens_object & F.try_parse_json(text).isNotNull() & single, F.lit(False))
 
 
 def is_blank(text: Column) -> Column:

@@ -258,4 +258,13 @@ ETL_LEDGER = TableSpec(
 )
 
 SUPPORT_TABLES = (QUARANTINE_LINES, QUARANTINE_FILES, LOADED_FILES, ETL_LEDGER)
-BY_NAME = {t.name: t for t in ALL_TABLES + SUPPORT_TABLES}
+# One current profile per user, kept by upserts.
+LATEST_USERS = TableSpec(
+    "users_latest",
+    USERS.columns
+    + (Col("last_seen", "timestamp_ntz"), Col("last_ts", "bigint"), Col("last_arrived_at", "timestamp")),
+    key="user_id",
+    layout=Replicated(),
+)
+
+BY_NAME = {t.name: t for t in [*ALL_TABLES, *SUPPORT_TABLES, LATEST_USERS]}
