@@ -118,14 +118,15 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     own = F.struct(in_range.cast("int").alias("range"), F.lit(False).alias("guest"))
     visit = F.struct(host.cast("int").alias("range"), F.lit(True).alias("guest"))
     seats = F.explode(F.when(host.isNull(), F.array(own)).otherwise(F.array(own, visit))).alias("seat")
-    order = Window.partitionBy("seat.range").orderBy("seat.guest", "key", "tie")
+    order = Window.partitionBy("range").orderBy("guest", "key", "tie")
 
     seated = slim.select("doc_id", "key", "text", F.xxhash64("text").alias("tie"), seats)
+    seated = seated.select("doc_id", "key", "text", "tie", "seat.range", "seat.guest")
     n, cut = F.length("text"), F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut))
     both = seated.withColumn("next_text", F.coalesce(F.lead("text").over(order), F.lit("")))
-    both = sign(both.select("doc_id", "key", "tie", "seat", n.cast("long").alias("n_chars"), edited.alias("edited"), "text"), "text", "own")
-    own = both.drop("text").withColumn("next", F.lead("own").over(order)).where("NOT seat.guest")
+    both = sign(both.select("doc_id", "key", "tie", "range", "guest", n.cast("long").alias("n_chars"), edited.alias("edited"), "text"), "text", "own")
+    own = both.drop("text").withColumn("next", F.lead("own").over(order)).where("NOT guest")
     return sign(own, "edited", "changed").select(
         "doc_id",
         "n_chars",
