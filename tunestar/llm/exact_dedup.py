@@ -69,8 +69,8 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     a doc_id stay only where no copy has one.  NULL texts are equal to empty
     ones.  Other columns are ignored.
 
-    Documents meet by ``digest``; wherever one is hit again, the full texts are
-    compared, and different texts of one digest are grouped by themselves.
+    Documents meet by ``digest``.  Their full texts are compared as well, and
+    should different texts share a digest, each is grouped by itself.
     """
     spark = docs.sparkSession
     docs, place = located(docs)
@@ -80,7 +80,13 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     originals = reliable_checkpoint(retain_originals(spark, stored.inputFiles()[0].rpartition("/")[0]))
 
     full = docs.select(*columns, text.alias("full_text"))
-    hits = full.join(originals.where("group_size > 1"), "digest")
+    different = full.groupBy("digest", "full_text").agg(F.count("*").alias("copies"))  # copies meet before they move
+    clashes = reliable_checkpoint(different.groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1"))
+    results = stored.join(originals, "digest")
+    if clashes.isEmpty():
+        return _decide(results, F.col("original"), F.col("group_size"))
+
+    hits = full.join(clashes, "digest").join(originals, "digest")
     first = hits.where(F.col("place") == F.col("original.place")).select("digest", F.col("full_text").alias("first_text"))
     others = reliable_checkpoint(
         hits.join(first, "digest").where("full_text != first_text").select("digest", "doc_id", "place", "full_text")
@@ -91,20 +97,19 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     regrouped = others.join(own, ["digest", "full_text"]).select("place", "own_original", "own_size")
     strangers = others.groupBy("digest").agg(F.count("*").alias("strangers"))
 
-    original = F.coalesce("own_original", "original")
+    results = results.join(strangers, "digest", "left").join(regrouped, "place", "left")
     size = F.coalesce("own_size", F.col("group_size") - F.coalesce("strangers", F.lit(0)))
-    return (
-        stored.join(originals, "digest")
-        .join(strangers, "digest", "left")
-        .join(regrouped, "place", "left")
-        .select(
-            "place",
-            "doc_id",
-            original["doc_id"].alias("keep_id"),
-            size.alias("group_size"),
-            (F.col("place") == original["place"]).alias("kept"),
-            "text_sha256",
-        )
+    return _decide(results, F.coalesce("own_original", "original"), size)
+
+
+def _decide(rows: DataFrame, original: Column, size: Column) -> DataFrame:
+    return rows.select(
+        "place",
+        "doc_id",
+        original["doc_id"].alias("keep_id"),
+        size.alias("group_size"),
+        (F.col("place") == original["place"]).alias("kept"),
+        "text_sha256",
     )
 
 
