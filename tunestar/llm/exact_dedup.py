@@ -37,6 +37,7 @@ def retain_originals(spark: SparkSession, digests: str) -> DataFrame:
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # many small stores
     arriving = session.readStream.schema(spark.read.parquet(digests).schema).parquet(digests)
     state = arriving.groupBy("digest").agg(
         F.max(F.struct("doc_id", "place")).alias("original"), F.count("*").alias("group_size")
