@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 END_ID = 1
 ID_BYTES = 4
 KNOWN_WORDS = 1_000_000
+TEXTS_AT_ONCE = 500
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
     "loss_tokens long"
@@ -50,40 +51,33 @@ class WordTokenizer:
         """Look up what isn't known yet, plain words apart from the punctuation that ends them."""
         if len(self.words) > KNOWN_WORDS:
             self.words.clear()
-        whole = []
-        for word in words - self.words.keys():
+        ended = {}
+        whole = set()
+        for word in (w for w in words if w not in self.words):
             core = _ENDING.sub("", word)
-            if core != word and core.isascii() and core.isalpha():
-                ending = word[len(core) :]
-                self.words[word] = self._plain(core) + self._whole([ending])[0]
-            elif word.isascii() and word.isalpha() and word.islower():
-                self._plain(word)
+            if core != word and core.isalpha():
+                ended[word] = core, word[len(core) :]
+                whole.update(ended[word])
             else:
-                whole.append(word)
-        self.words.update(zip(whole, self._whole(whole), strict=True))
-
-    def _plain(self, word: str) -> bytes:
-        if not word.islower():
-            return self._whole([word])[0]
-        if word not in self.words:
-            ids = [t.id for t in self.tokenizer.model.tokenize(word)]
-            self.words[word] = np.array(ids, "<u4").tobytes()
-        return self.words[word]
-
-    def _whole(self, words: list[str]) -> list[bytes]:
-        if len(words) == 1:
-            if words[0] not in self.words:
-                self.words[words[0]] = np.array(self.tokenizer.encode(words[0], add_special_tokens=False).ids, "<u4").tobytes()
-            return [self.words[words[0]]]
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+                whole.add(word)
+        missing = []
+        for word in (w for w in whole if w not in self.words):
+            if word.isascii() and word.isalpha() and word.islower():  # nothing to normalise or split
+                self.words[word] = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+            else:
+                missing.append(word)
+        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True):
+            self.words[word] = np.array(found.ids, "<u4").tobytes()
+        for word, (core, ending) in ended.items():
+            self.words[word] = self.words[core] + self.words[ending]
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [self.split(t) for t in texts]
-        self.learn(set().union(*split))
-        for words in split:
-            yield b"".join([self.words[w] for w in words])
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [self.split(t) for t in texts[i : i + TEXTS_AT_ONCE]]
+            self.learn(set().union(*split))
+            for words in split:
+                yield b"".join([self.words[w] for w in words])
 
 
 @cache
