@@ -114,8 +114,9 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHAR
     rate = F.when(F.col("tilt").isNull(), float(most)).otherwise(
         _rate(F.col("tilt"), F.col("size") * F.col("docs") / F.col("source_size"), most)
     )
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("docs") / DOCS_PER_BLOCK))
-    so_far = Window.partitionBy("source_key", "block").orderBy("size", "doc_id", "place")
+    block = F.struct("source_key", F.pmod(F.xxhash64("doc_id", "place"), F.ceil(F.col("docs") / DOCS_PER_BLOCK)).alias("turn"))
+    # One column, so that the rows of a large source are dealt anew and not left where they met its target.
+    so_far = Window.partitionBy("block").orderBy("size", "doc_id", "place")
     units = F.sum("units").over(so_far)
     copies = F.floor((units + RATE_UNITS // 2) / RATE_UNITS) - F.floor((units - F.col("units") + RATE_UNITS // 2) / RATE_UNITS)
     rounded = reliable_checkpoint(
