@@ -92,7 +92,8 @@ def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def songs_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play with its user's name and song title, ordered by user and title."""
     events, catalog = _events(spark, data_dir), _catalog(spark, data_dir)
-    return analytics.songs_by_user(build_songplays(events, catalog), build_users(events), star.build_songs(catalog))
+    users, songs = reliable_checkpoint(build_users(events)), reliable_checkpoint(star.build_songs(catalog))
+    return analytics.songs_by_user(build_songplays(events, catalog), users, songs)
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +273,7 @@ def join_replicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts joined to the users dimension on user_id, users copied to every task."""
     events, catalog = _events(spark, data_dir), _catalog(spark, data_dir)
     facts = build_songplays(events, catalog).select("start_time", "user_id", F.col("level").alias("fact_level"))
-    users = build_users(events).select(
+    users = reliable_checkpoint(build_users(events)).select(
         F.col("user_id").alias("u_user_id"), "first_name", "last_name", F.col("level").alias("user_level")
     )
     joined = analytics.sized_equi_join(facts, users, ["user_id"], ["u_user_id"], analytics.USERS_ROW_BYTES)
@@ -288,8 +289,8 @@ def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts joined to users on user_id and to songs on song_id."""
     events, catalog = _events(spark, data_dir), _catalog(spark, data_dir)
     facts = build_songplays(events, catalog).select("start_time", "user_id", F.col("song_id").alias("fact_song_id"))
-    users = build_users(events).select(F.col("user_id").alias("u_user_id"), "first_name", "last_name")
-    songs = star.build_songs(catalog).select("song_id", "title", "year")
+    users = reliable_checkpoint(build_users(events)).select(F.col("user_id").alias("u_user_id"), "first_name", "last_name")
+    songs = reliable_checkpoint(star.build_songs(catalog)).select("song_id", "title", "year")
     with_users = analytics.sized_equi_join(facts, users, ["user_id"], ["u_user_id"], analytics.USERS_ROW_BYTES)
     with_songs = analytics.sized_equi_join(with_users, songs, ["fact_song_id"], ["song_id"], analytics.SONGS_ROW_BYTES)
     return with_songs.select("start_time", "user_id", "first_name", "last_name", "song_id", "title", "year")
