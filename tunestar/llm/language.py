@@ -111,8 +111,13 @@ def predict_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those in no language; a missing ``lang`` is filled with the predicted one."""
+    """``docs`` without those in no language; a missing ``lang`` is filled with the predicted one.
+
+    Where no document has a ``lang`` to learn from, only texts without a letter go.
+    """
     languages, weights = learn(docs.select("doc_id", "text", "lang"))
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     slim = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "text")
     found = identify(slim, languages, weights).where(F.col("lang_pred") != UNKNOWN)
     lang = F.coalesce(F.col("doc.lang"), F.col("lang_pred")).alias("lang")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tunestar.llm.components import connected_components
+from tunestar.llm.rows import located
 from tunestar.session import reliable_checkpoint
 
 BITS = 64
@@ -130,6 +131,19 @@ def near_prints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, keep: list[str], shingle_words: int, max_distance: int) -> DataFrame:
+    """The columns ``keep`` of every row, with its ``print``, its group's ``root`` print and ``component_id``."""
+    printed = reliable_checkpoint(docs.select(*keep, fingerprints(docs["text"], shingle_words).alias("print")))
+    smallest = printed.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(near_prints(smallest.select("print"), max_distance))
+    placed = smallest.join(roots, smallest["print"] == roots["node"], "left").select(
+        "print", "first_id", F.coalesce("root", "print").alias("root")
+    )
+    components = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = placed.join(components, "root").select("print", "root", "component_id")
+    return printed.join(groups, "print")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked by ``max_distance`` bits or fewer.
 
@@ -138,25 +152,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     NULL where the whole group has no ids.  A NULL text counts as empty; empty
     texts share fingerprint 0.  Other columns are ignored.
     """
-    printed = reliable_checkpoint(docs.select("doc_id", fingerprints(docs["text"], shingle_words).alias("print")))
-    smallest = printed.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_prints(smallest.select("print"), max_distance))
-    placed = smallest.join(roots, smallest["print"] == roots["node"], "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root")
-    )
-    components = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = placed.join(components, "root").select("print", "component_id")
-    return printed.join(groups, "print").select(
+    return _grouped(docs, ["doc_id"], shingle_words, max_distance).select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` without those that have a near-duplicate of a smaller doc_id in their group.
+    """``docs`` with one row of each group of near-duplicates: that of the smallest doc_id.
 
-    Rows without a doc_id stay, and so do all rows of an id that is kept.
+    Of rows that share this id, the first in storage stays; a row without an id
+    stays only where its whole group has none.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    first = F.col("doc_id") == F.col("component_id")
-    dropped = groups.groupBy("doc_id").agg(F.max(first).alias("kept")).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    docs, place = located(docs)
+    slim = docs.select("doc_id", place.alias("place"), "text")
+    groups = reliable_checkpoint(_grouped(slim, ["doc_id", "place"], shingle_words, max_distance).drop("print"))
+    smallest = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    first = groups.where(smallest).groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    repeats = groups.where(smallest).join(first.where("n > 1"), "root").where("place != first")
+    dropped = groups.where(~smallest).select("place").union(repeats.select("place")).withColumnRenamed("place", "copy_place")
+    return docs.join(dropped, place == F.col("copy_place"), "left_anti")
