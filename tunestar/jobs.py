@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tunestar.functions.dates import epoch_ms_to_timestamp
 from tunestar.operators import checks, layout
 from tunestar.operators.keys import with_identity
-from tunestar.plans import analytics, approximate, etl, event_reports, maintenance, star
+from tunestar.plans import analytics, approximate, etl, event_reports, listening, maintenance, star
 from tunestar.plans.star import build_songplays, build_time, build_users, match_plays, plays
 from tunestar.plans.warehouse import Warehouse
 from tunestar.session import fresh_location, reliable_checkpoint
@@ -194,6 +194,26 @@ def user_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_reports.user_level_changes(_events(spark, data_dir))
 
 
+def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from first to last play per session, ranked among sessions of its level."""
+    return listening.session_lengths(_events(spark, data_dir))
+
+
+def user_retention_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each registration week's users with a play in every later week."""
+    return listening.user_retention_by_week(_events(spark, data_dir))
+
+
+def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs heard in the same sessions, and how much more often than chance."""
+    return listening.songs_played_together(_events(spark, data_dir))
+
+
+def suggest_song_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue songs meant by plays whose text differs only in case, form or outer blanks."""
+    return listening.suggest_song_matches(_events(spark, data_dir), _catalog(spark, data_dir))
+
+
 def artist_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per artist split into paid and free listeners."""
     return analytics.artist_plays_by_level(_facts(spark, data_dir))
