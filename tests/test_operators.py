@@ -91,6 +91,11 @@ def test_replicated_join_keeps_the_fact_partitioning(spark):
     assert _shuffles(plan) == 0
 
 
+def test_a_table_of_many_seconds_is_copied_whole(spark):
+    facts, time = spark.range(1000).withColumnRenamed("id", "start_time"), spark.range(800_000).withColumnRenamed("id", "start_time")
+    assert _shuffles(_plan(layout.replicated_join(facts, time, "start_time", jobs.TIME_ROW_BYTES))) == 0
+
+
 def test_sorted_files(spark):
     rows = {r["table_name"]: r for r in jobs.layout_sorted(spark, D).collect()}
     assert set(rows) == {"songplays", "time", "songs", "artists"}

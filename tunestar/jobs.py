@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tunestar.functions.dates import epoch_ms_to_timestamp
 from tunestar.operators import checks, layout
 from tunestar.operators.keys import with_identity
-from tunestar.plans import analytics, approximate, etl, event_reports, listening, maintenance, star
+from tunestar.plans import accounting, analytics, approximate, etl, event_reports, listening, maintenance, star
 from tunestar.plans.star import build_songplays, build_time, build_users, match_plays, plays
 from tunestar.plans.warehouse import Warehouse
 from tunestar.session import fresh_location, reliable_checkpoint
@@ -552,6 +552,16 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw log line accounted for after a load, file by file."""
+    wh = new_warehouse(spark, "reconcile-load")
+    lines = read_table(spark, data_dir, "log_files")
+    etl.load_staging(wh, lines, _paths(spark, data_dir), read_table(spark, data_dir, "song_files"))
+    return accounting.reconcile_load(
+        lines, wh.scan("quarantine_log_lines"), wh.scan("staging_events"), wh.scan("staging_songs")
+    )
+
+
 def restart_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restartable run from empty tables; same rows as run_etl."""
     wh = new_warehouse(spark, "restart-etl")
