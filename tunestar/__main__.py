@@ -8,7 +8,7 @@
 included); ``--paths`` names a Parquet table of (col_no, column_name,
 json_path) mapping log keys to staging columns, by default each column's own
 key.  ``--restart`` runs the restartable form, which resumes after a stop;
-``--strict`` ends the run at the first load with a bad line or file.
+``--strict`` ends the run at the first step with bad input, with exit code 1.
 ``report`` runs one of the jobs of :mod:`tunestar.jobs` over a folder of
 Parquet tables and shows its first rows.
 """
@@ -66,10 +66,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     paths = paths_from_table(spark.read.parquet(args.paths)) if args.paths else default_paths()
     lines, songs = read_log_files(spark, args.logs), read_song_files(spark, args.songs)
-    if args.restart:
-        counts = etl.restart_etl(wh, lines, paths, songs)
-    else:
-        counts = etl.run_etl(wh, lines, paths, songs, args.strict)
+    if args.strict:
+        steps = etl.strict_etl(wh, lines, paths, songs)
+        steps.orderBy("step").show(truncate=False)
+        return int(not steps.where("status = 'failed'").isEmpty())
+    counts = etl.restart_etl(wh, lines, paths, songs) if args.restart else etl.run_etl(wh, lines, paths, songs)
     counts.show(truncate=False)
     return 0
 

@@ -562,6 +562,15 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def strict_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full load with no tolerance for bad input; what became of each table."""
+    wh = new_warehouse(spark, "strict-etl")
+    etl.reset_schema(wh)
+    return etl.strict_etl(
+        wh, read_table(spark, data_dir, "log_files"), _paths(spark, data_dir), read_table(spark, data_dir, "song_files")
+    )
+
+
 def restart_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restartable run from empty tables; same rows as run_etl."""
     wh = new_warehouse(spark, "restart-etl")

@@ -18,7 +18,9 @@ from tunestar.tables import TableSpec
 
 
 class RuleViolation(ValueError):
-    """Raised when a table's NOT NULL or length rule fails before a write."""
+    """Raised when a table's NOT NULL or length rule fails before a write; ``rows`` break a rule."""
+
+    rows = 0
 
 
 def _rule_exprs(spec: TableSpec, lengths: str = "limited") -> list[tuple[str, str, int | None, object]]:
@@ -30,6 +32,12 @@ def _rule_exprs(spec: TableSpec, lengths: str = "limited") -> list[tuple[str, st
     return rules
 
 
+def _breaks_a_rule(spec: TableSpec):
+    missing = [F.col(name).isNull() for name in spec.not_null]
+    long = [F.coalesce(byte_length(F.col(c.name)) > c.max_bytes, F.lit(False)) for c in spec.limited]
+    return F.array_contains(F.array(F.lit(False), *missing, *long), True)
+
+
 def _unpivot(df: DataFrame, spec: TableSpec, rules, with_limit: bool) -> DataFrame:
     """Run the rule counts as one aggregate and turn them into one row per rule."""
     if not rules:
@@ -113,18 +121,6 @@ def validate(df: DataFrame, spec: TableSpec) -> DataFrame:
     return rules.unionByName(key_rule_count(df, spec))
 
 
-def rule_columns(spec: TableSpec) -> list[tuple[str, str, object]]:
-    """(rule, column, count expression) for each NOT NULL and length rule of ``spec``."""
-    return [(rule, col, expr) for rule, col, _, expr in _rule_exprs(spec)]
-
-
-def raise_on(spec: TableSpec, totals: list[tuple[str, str, int]]) -> None:
-    """Raise :class:`RuleViolation` listing every (rule, column, count) with a non-zero count."""
-    bad = [(r, c, n) for r, c, n in totals if n]
-    if bad:
-        raise RuleViolation(f"{spec.name}: " + ", ".join(f"{r} {c}: {n}" for r, c, n in bad))
-
-
 def enforce(df: DataFrame, spec: TableSpec) -> None:
     """Fail with :class:`RuleViolation` if any NOT NULL or length rule is broken.
 
@@ -134,7 +130,9 @@ def enforce(df: DataFrame, spec: TableSpec) -> None:
     bad = [r for r in rule_report(df, spec).collect() if r["violations"]]
     if bad:
         detail = ", ".join(f"{r['rule']} {r['column_name']}: {r['violations']}" for r in bad)
-        raise RuleViolation(f"{spec.name}: {detail}")
+        violation = RuleViolation(f"{spec.name}: {detail}")
+        violation.rows = df.where(_breaks_a_rule(spec)).count()
+        raise violation
 
 
 # Reference SQL (DuckDB) for the rule reports over the star tables, generated

@@ -25,6 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.operators.checks import RuleViolation
 from tunestar.plans import star
 from tunestar.plans.warehouse import Warehouse
 from tunestar.session import reliable_checkpoint
@@ -33,7 +34,9 @@ from tunestar.tables import ALL_TABLES, STAGING_EVENTS
 
 
 class LoadRejected(ValueError):
-    """Raised by a strict load when any raw line or file is bad."""
+    """Raised by a strict load when any raw line or file is bad; ``rows`` are."""
+
+    rows = 0
 
 
 def reset_schema(wh: Warehouse, names: list[str] | None = None) -> None:
@@ -66,7 +69,9 @@ def _stage(wh, parsed, table, good_rows, quarantine, bad_rows, strict) -> tuple[
     ).first()
     wh.append(quarantine, bad_rows(parsed), check=False, materialize=False)
     if strict and tally["bad"]:
-        raise LoadRejected(f"{table}: {tally['bad']} rejected rows; see {quarantine}")
+        rejection = LoadRejected(f"{table}: {tally['bad']} rejected rows; see {quarantine}")
+        rejection.rows = int(tally["bad"])
+        raise rejection
     # The parser has already applied the length rules; staging has no NOT NULL rule.
     wh.append(table, good_rows(parsed), check=False, materialize=False)
     return int(tally["good"]), int(tally["bad"])
@@ -120,6 +125,34 @@ def run_etl(
     return wh.counts([t.name for t in ALL_TABLES])
 
 
+def strict_etl(wh: Warehouse, lines: DataFrame, paths: dict[str, str], song_files: DataFrame) -> DataFrame:
+    """Load and build table by table; the first step with anything bad ends the run.
+
+    Returns one row per table: ``step, table_name, status`` (``loaded``,
+    ``failed`` or ``not_run``), ``rejected`` and ``row_count``.  A failed step
+    stores nothing but the quarantined lines or files; earlier tables stay.
+    """
+    steps, failed = [], False
+    for step, table in enumerate(["staging_events", "staging_songs", *STAR_ORDER], 1):
+        if failed:
+            steps.append((step, table, "not_run", None))
+            continue
+        rejected = 0
+        try:
+            if table == "staging_events":
+                load_event_log(wh, lines, paths, strict=True)
+            elif table == "staging_songs":
+                load_song_catalog(wh, song_files, strict=True)
+            else:
+                append_star_table(wh, table, wh.scan("staging_events"), wh.scan("staging_songs"))
+        except (LoadRejected, RuleViolation) as bad:
+            rejected, failed = bad.rows, True
+        steps.append((step, table, "failed" if failed else "loaded", rejected))
+    report = wh.spark.createDataFrame(steps, "step int, table_name string, status string, rejected bigint")
+    counts = wh.counts([table for _, table, *_ in steps])
+    return report.join(counts, "table_name").select("step", "table_name", "status", "rejected", "row_count")
+
+
 # --- restartable run -------------------------------------------------------------
 
 RESTART_STEPS = [
