@@ -19,6 +19,8 @@ COMMON_WORDS = (
 # ASCII characters that are neither letters nor digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 NO_ID = -(1 << 63)
+# One in so many of all other words is an anchor too.
+PICKED = 8
 
 
 def sign(df: DataFrame, text: str, into: str) -> DataFrame:
@@ -26,15 +28,16 @@ def sign(df: DataFrame, text: str, into: str) -> DataFrame:
 
     A signature is a hash of the two content words after a common word, other
     common words between them skipped.  Case and ASCII punctuation don't count.
-    The start of a text is an anchor as well, so that text without common words
-    has a signature; a text with fewer than two content words
+    One in ``PICKED`` of all other words, chosen by its hash, is an anchor as well,
+    so that lists and texts in further languages have signatures all along; so
+    is the start of a text. A text with fewer than two content words
     has one of all its words, and a text without words has none.
     """
     words = df.withColumn("words_", F.filter(F.split(F.lower(text), SEPARATORS), lambda w: w != ""))
     steps = F.zip_with(
         F.concat(F.array(F.lit("the")), "words_"),
         "words_",
-        lambda before, word: F.struct(before.isin(COMMON_WORDS).alias("anchored"), word.alias("word")),
+        lambda before, word: F.struct((before.isin(COMMON_WORDS) | (F.pmod(F.hash(before), F.lit(PICKED)) == 0)).alias("anchored"), word.alias("word")),
     )
     content = F.filter(steps, lambda s: s["word"].isNotNull() & ~s["word"].isin(COMMON_WORDS))
     chained = words.withColumn("content_", content).withColumn("words_", F.when(F.size("content_") < 2, F.col("words_")))
