@@ -5,16 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunestar.llm import (
     exact_dedup,
+    fill_middle,
     language,
     licences,
     mixing,
     packing,
     page_text,
     private_data,
+    sharding,
     simhash,
+    source_audit,
     spot_signatures,
     warc,
 )
@@ -76,3 +80,31 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_edited_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, and how close edited copies and neighbours come to them."""
     return spot_signatures.compare_edits(_table(spark, data_dir, "documents"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and which words set each apart."""
+    return source_audit.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents turned into fill-in-the-middle examples, with checksums of these and of the texts rebuilt from them."""
+    made = fill_middle.rearrange(_table(spark, data_dir, "documents"))
+    texts = {"output_sha256": F.col("output"), "restored_sha256": fill_middle.restored(F.col("output"), F.col("form"))}
+    return made.withColumns({name: exact_dedup.sha256(text) for name, text in texts.items()}).drop("output")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents spread over sixteen shards of nearly equal bytes."""
+    placed = sharding.shard_documents(_table(spark, data_dir, "documents"), fresh_location(spark, "shard-maps"))
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        "map_version",
+    )
