@@ -49,11 +49,13 @@ def test_audit_of_no_documents(spark):
 def test_counts_leave_memory_in_parts(monkeypatch):
     import pyarrow as pa
 
-    monkeypatch.setattr(source_audit, "TERMS_HELD", 3)
+    monkeypatch.setattr(source_audit, "TERMS_HELD", 2)
     monkeypatch.setattr(source_audit, "BLOCK_BYTES", 4)
     texts = [b"one two three two", b"two", b""]
     batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 3), pa.array(["a", "a", "b"]), pa.array(texts)], ["lang", "source", "text"])
     parts = [row for part in source_audit._count(iter([batch, batch])) for row in part.to_pylist()]
+    assert len(parts) > 5
     assert sum(p["n"] for p in parts if p["term"] == "two") == 6
     assert sum(p["docs"] for p in parts if p["term"] == "two") == 4
-    assert {(p["source"], p["term"]) for p in parts} == {("a", None), ("b", None), ("a", "one"), ("a", "two"), ("a", "three")}
+    assert all(p["n"] == sum(u["n"] for u in p["uses"]) for p in parts)
+    assert {u["source"] for p in parts if p["term"] is None for u in p["uses"]} == {"a", "b"}

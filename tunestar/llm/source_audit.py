@@ -20,7 +20,7 @@ FOLDED = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() else
 BLOCK_BYTES = 1 << 20
 TERMS_HELD = 400_000
 CELLS_AT_ONCE = 1 << 18
-COUNT_SCHEMA = "lang string, source string, term string, n long, docs long"
+COUNT_SCHEMA = "lang string, term string, n long, docs long, uses array<struct<source: string, n: long>>"
 # Share of a term in a group of texts, in billionths and smoothed by one.
 SHARE = "1 + CAST(1000000000 * CAST({n} + 1 AS DECIMAL(19)) div CAST({all} + {kinds} AS DECIMAL(19)) AS BIGINT)"
 
@@ -68,45 +68,56 @@ def _blocks(text: bytes) -> Iterator[bytes]:
         at = end
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    uses: dict[tuple, Counter] = defaultdict(Counter)
-    docs: dict[tuple, Counter] = defaultdict(Counter)
-
-    def counted() -> pa.RecordBatch:
-        sizes = [len(terms) + 1 for terms in uses.values()]  # one row without a term tells that the group occurs
-        names = [np.repeat(np.array(column, object), sizes) for column in zip(*uses, strict=True)]
-        terms = itertools.chain.from_iterable((None, *terms) for terms in uses.values())
-        n = itertools.chain.from_iterable((0, *terms.values()) for terms in uses.values())
-        seen = itertools.chain.from_iterable((0, *map(docs[group].__getitem__, terms)) for group, terms in uses.items())
-        columns = [*(pa.array(c, pa.string()) for c in names), pa.array(terms, pa.string()), pa.array(n, pa.int64()), pa.array(seen, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
+def _rows(lang: str, uses: dict[str, Counter], docs: Counter) -> pa.RecordBatch:
+    """One row for each term of a language, and one without a term that lists all its sources."""
+    sizes = [len(terms) for terms in uses.values()]
+    met = pa.array(itertools.chain.from_iterable(uses.values()), pa.string()).dictionary_encode()
+    code = met.indices.to_numpy()
+    order = np.argsort(code, kind="stable")
+    n = np.fromiter(itertools.chain.from_iterable(terms.values() for terms in uses.values()), np.int64, sum(sizes))[order]
+    starts = np.cumsum([0, *np.bincount(code)]) if len(code) else np.zeros(1, np.int64)
+    totals = np.add.reduceat(n, starts[:-1]) if len(n) else n
+    in_docs = [docs[term.encode()] for term in met.dictionary.to_pylist()]
+
+    source = np.r_[np.repeat(np.arange(len(uses)), sizes)[order], np.arange(len(uses))]
+    each = pa.StructArray.from_arrays([pa.array(uses, pa.string()).take(pa.array(source)), pa.array(np.r_[n, np.zeros(len(uses), np.int64)])], ["source", "n"])
+    columns = {
+        "lang": pa.array([lang] * (len(totals) + 1), pa.string()),
+        "term": pa.array([*met.dictionary.to_pylist(), None], pa.string()),
+        "n": pa.array([*totals, 0], pa.int64()),
+        "docs": pa.array([*in_docs, 0], pa.int64()),
+        "uses": pa.ListArray.from_arrays(pa.array([*starts, len(source)], pa.int32()), each),
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    uses: dict[str, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
+    docs: dict[str, Counter] = defaultdict(Counter)
     held = 0
     for batch in batches:
-        lang, source, text = batch.columns
-        for *group, whole in zip(lang.to_pylist(), source.to_pylist(), text.to_pylist(), strict=True):
-            mine = uses[tuple(group)]
+        for lang, source, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            mine = uses[lang][source]
             held -= len(mine)
             own: set[bytes] = set()
-            for block in _blocks(whole.translate(FOLDED)):
+            for block in _blocks(text.translate(FOLDED)):
                 terms = block.split()
                 mine.update(terms)
                 own.update(terms)
-            docs[tuple(group)].update(own)
+            docs[lang].update(own)
             held += len(mine)
             if held > TERMS_HELD:
-                yield counted()
+                yield from (_rows(name, uses[name], docs[name]) for name in uses)
                 uses.clear()
                 docs.clear()
                 held = 0
-    if uses:
-        yield counted()
+    yield from (_rows(name, uses[name], docs[name]) for name in uses)
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """Uses ``n`` and ``docs`` of every term in each (lang, source), as far as one task counts together.
+    """Uses ``n``, ``docs`` and the ``uses`` by source of every term in each language, as far as one task counts together.
 
-    One row without a term stands for each group as well.  NULLs are empty strings.
+    One row without a term lists the sources.  NULLs are empty strings.
     """
     lang, source, text = (F.coalesce(docs[c].cast("string"), F.lit("")) for c in ("lang", "source", "text"))
     slim = docs.select(lang.alias("lang"), source.alias("source"), F.encode(text, "UTF-8").alias("text"))
@@ -121,7 +132,7 @@ def spelled(counted: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
     """
     for seed in itertools.count(1):
         kept = counted.where("term IS NOT NULL").groupBy("lang", "digest").agg(
-            F.sum("docs").alias("docs"), F.sum("n").alias("uses"), F.min("term").alias("term"), F.max("term").alias("last")
+            F.sum("docs").alias("docs"), F.sum("n").alias("total"), F.min("term").alias("term"), F.max("term").alias("last")
         )
         kept = reliable_checkpoint(kept.where(F.col("docs") >= least_docs))
         clashes = kept.where("term != last").select("lang", "digest", F.lit(True).alias("clash"))
@@ -167,16 +178,15 @@ def audit_sources(docs: DataFrame, least_docs: int = 3, top: int = 200, digest:
     """
     counted = reliable_checkpoint(count_terms(docs).withColumn("digest", digest("term").cast("long")))
     vocabulary, counted = spelled(counted, least_docs)
-    uses = counted.where("term IS NOT NULL").select("lang", "source", "digest", "n")
-    used = reliable_checkpoint(
-        uses.join(vocabulary.select("lang", "digest", "uses"), ["lang", "digest"]).groupBy("lang", "digest", "uses", "source").agg(F.sum("n").alias("n"))
-    )
+    met = counted.where("term IS NOT NULL").select("lang", "digest", "uses").join(vocabulary.select("lang", "digest", "total"), ["lang", "digest"])
+    each = met.select("lang", "digest", "total", F.inline("uses"))
+    used = reliable_checkpoint(each.groupBy("lang", "digest", "total", "source").agg(F.sum("n").alias("n")))
 
-    langs = vocabulary.groupBy("lang").agg(F.count("*").alias("kinds"), F.sum("uses").alias("lang_size"))
+    langs = vocabulary.groupBy("lang").agg(F.count("*").alias("kinds"), F.sum("total").alias("lang_size"))
     sizes = used.groupBy("lang", "source").agg(F.sum("n").alias("size"))
     of_lang = Window.partitionBy("lang")
     groups = (
-        counted.where("term IS NULL").select("lang", "source").distinct().join(langs, "lang", "left").join(sizes, ["lang", "source"], "left")
+        counted.where("term IS NULL").select("lang", F.explode("uses.source").alias("source")).distinct().join(langs, "lang", "left").join(sizes, ["lang", "source"], "left")
         .na.fill(0, ["kinds", "lang_size", "size"])
         .withColumn("code", F.row_number().over(of_lang.orderBy("source")))
         .withColumn("blocks", F.ceil((F.col("kinds") * F.count("*").over(of_lang) + 1) / CELLS_AT_ONCE))
@@ -195,7 +205,7 @@ def audit_sources(docs: DataFrame, least_docs: int = 3, top: int = 200, digest:
         .groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     )
 
-    q = F.expr(SHARE.format(n="uses", all="lang_size", kinds="kinds"))
+    q = F.expr(SHARE.format(n="total", all="lang_size", kinds="kinds"))
     more = rated.withColumn("q", q).where("p > q").selectExpr("lang", "source", "digest", "(p - q) * (p - q) div q AS value")
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
     best = reliable_checkpoint(more.withColumn("rank", F.rank().over(by_value)).where(F.col("rank") <= top).drop("rank"))
