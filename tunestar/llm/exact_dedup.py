@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm.rows import located
+from tunestar.llm.rows import located, without_places
 from tunestar.session import fresh_location, reliable_checkpoint
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+STATE_MB = 128
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -38,6 +39,8 @@ def retain_originals(spark: SparkSession, digests: str) -> DataFrame:
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # many small stores
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")  # for all stores of an executor
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", str(STATE_MB))
     arriving = session.readStream.schema(spark.read.parquet(digests).schema).parquet(digests)
     state = arriving.groupBy("digest").agg(
         F.max(F.struct("doc_id", "place")).alias("original"), F.count("*").alias("group_size")
@@ -115,7 +118,11 @@ def _decide(rows: DataFrame, original: Column, size: Column) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each text: that of the largest doc_id."""
+    """``docs`` with one row of each text: that of the largest doc_id.
+
+    Texts are equal if they differ in the case of A-Z only; NULL is an empty
+    text.  Of rows that share the largest doc_id one stays, and a row without an
+    id only where no copy has one.  All columns are kept, whatever their names.
+    """
     docs, place = located(docs)
-    dropped = exact_duplicates(docs).where("NOT kept").select(F.col("place").alias("copy_place"))
-    return docs.join(dropped, place == F.col("copy_place"), "left_anti")
+    return without_places(docs, place, exact_duplicates(docs).where("NOT kept"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +13,6 @@ BUCKETS = 1 << 15
 GRAMS = (2, 3)
 CHARS_AT_ONCE = 1 << 20
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -83,7 +81,7 @@ def identify(docs: DataFrame, languages: list[str], weights: np.ndarray) -> Data
     def classify(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            if not languages or text is None or not _LETTER.search(text):
+            if not languages or text is None or not any(map(str.isalpha, text)):
                 rows.append((UNKNOWN, 0.0))
                 continue
             scores = np.zeros(len(languages))
@@ -102,8 +100,11 @@ def identify(docs: DataFrame, languages: list[str], weights: np.ndarray) -> Data
 def predict_languages(docs: DataFrame) -> DataFrame:
     """Learn from two thirds of the documents and predict the language of all.
 
-    Returns ``doc_id, held_out, lang_pred, score`` for every row.  Predictions
-    see the text alone.
+    Returns ``doc_id, held_out, lang_pred, score`` for every row, repeated ones
+    included.  Predictions see the text alone; NULL texts are ``und``.  Rows
+    without a ``lang`` or text teach nothing, rows without an id are not held
+    out, and other columns are ignored.  Equal scores go to the language that
+    sorts first.
     """
     languages, weights = learn(docs.where(~held_out(docs["doc_id"])).select("doc_id", "text", "lang"))
     slim = docs.select("doc_id", "text", held_out(docs["doc_id"]).alias("held_out"))
@@ -113,12 +114,14 @@ def predict_languages(docs: DataFrame) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without those in no language; a missing ``lang`` is filled with the predicted one.
 
-    Where no document has a ``lang`` to learn from, only texts without a letter go.
+    Texts that are NULL or have no letter are in no language.  Where no document
+    has a ``lang`` to learn from, only they go.  Repeated rows are judged each
+    for itself, and all columns are kept, whatever their names.
     """
     languages, weights = learn(docs.select("doc_id", "text", "lang"))
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    slim = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "text")
+    slim = docs.select(F.struct("*").alias("doc"), "text")
     found = identify(slim, languages, weights).where(F.col("lang_pred") != UNKNOWN)
     lang = F.coalesce(F.col("doc.lang"), F.col("lang_pred")).alias("lang")
     return found.select(*[lang if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -106,7 +106,9 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHAR
     docs, place = located(docs)
     key = F.when(docs["source"].isNull(), "1").otherwise(F.concat(F.lit("0"), docs["source"]))
     size = F.when(docs["text"].isNull(), 0).otherwise(F.regexp_count(docs["text"], F.lit(WORD))).cast("long")
-    sizes = reliable_checkpoint(docs.select(place.alias("place"), "doc_id", key.alias("source_key"), size.alias("size")))
+    # Rows are told apart by what they hold.  Their place only decides between equal ones, where either will do.
+    tie = F.xxhash64(docs["text"])
+    sizes = reliable_checkpoint(docs.select(place.alias("place"), "doc_id", tie.alias("tie"), key.alias("source_key"), size.alias("size")))
     targets = reliable_checkpoint(source_targets(sizes, weights, share, most))
     tilts = balance(sizes, targets, most)
 
@@ -114,9 +116,9 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHAR
     rate = F.when(F.col("tilt").isNull(), float(most)).otherwise(
         _rate(F.col("tilt"), F.col("size") * F.col("docs") / F.col("source_size"), most)
     )
-    block = F.struct("source_key", F.pmod(F.xxhash64("doc_id", "place"), F.ceil(F.col("docs") / DOCS_PER_BLOCK)).alias("turn"))
+    block = F.struct("source_key", F.pmod(F.xxhash64("doc_id", "tie"), F.ceil(F.col("docs") / DOCS_PER_BLOCK)).alias("turn"))
     # One column, so that the rows of a large source are dealt anew and not left where they met its target.
-    so_far = Window.partitionBy("block").orderBy("size", "doc_id", "place")
+    so_far = Window.partitionBy("block").orderBy("size", "doc_id", "tie", "place")
     units = F.sum("units").over(so_far)
     copies = F.floor((units + RATE_UNITS // 2) / RATE_UNITS) - F.floor((units - F.col("units") + RATE_UNITS // 2) / RATE_UNITS)
     rounded = reliable_checkpoint(
@@ -128,8 +130,8 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHAR
     room = F.col("size") * most - F.col("taken")
     gaps = rounded.groupBy("source_key").agg(
         (F.round(F.first("target")).cast("long") - F.sum("taken")).alias("gap"),
-        F.max(F.struct(room.alias("by"), "doc_id", "place")).alias("up"),
-        F.max(F.struct(F.col("taken").alias("by"), "doc_id", "place")).alias("down"),
+        F.max(F.struct(room.alias("by"), "doc_id", "tie", "place")).alias("up"),
+        F.max(F.struct(F.col("taken").alias("by"), "doc_id", "tie", "place")).alias("down"),
     )
     chosen = F.when(F.col("gap") > 0, F.col("up")).otherwise(F.col("down"))
     change = F.least(F.abs("gap"), chosen["by"]) * F.signum(F.col("gap")).cast("long")
@@ -148,17 +150,13 @@ def take_mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, mo
     """
     docs, place = located(docs)
     decided = mix_documents(docs, weights, share, most).where("taken > 0")
-    decided = decided.select(
-        F.col("place").alias("mix_place"),
-        F.floor(F.col("taken") / F.col("size")).cast("int").alias("mix_whole"),
-        (F.col("taken") % F.col("size")).cast("int").alias("mix_cut"),
-    )
-    due = F.concat(F.array_repeat(F.lit(0), F.col("mix_whole")), F.when(F.col("mix_cut") > 0, F.array("mix_cut")).otherwise(F.array().cast("array<int>")))
-    words = F.split(F.trim(F.regexp_replace(docs["text"], f"[{WHITE_SPACE}]+", " ")), " ")
-    cut = F.array_join(F.slice(words, 1, F.greatest("mix_words", F.lit(1))), " ")
-    text = F.when(F.col("mix_words") > 0, cut).otherwise(docs["text"])
-    mixed = docs.withColumn("mix_at", place).join(decided, F.col("mix_at") == F.col("mix_place"))
-    mixed = mixed.withColumn("mix_words", F.explode(due)).withColumn("text", text)
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.when(F.col("mix_words") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return mixed.select(*docs.columns)
+    whole, cut = F.floor(F.col("taken") / F.col("size")).cast("int"), (F.col("taken") % F.col("size")).cast("int")
+    due = F.concat(F.array_repeat(F.lit(0), whole), F.when(cut > 0, F.array(cut)).otherwise(F.array().cast("array<int>")))
+    # One row for each copy: 0 for a whole one, else the words that are left of it.
+    nested = docs.select(F.struct("*").alias("doc"), place.alias("place"))
+    mixed = nested.join(decided.select("place", due.alias("due")), "place").select("doc", F.explode("due").alias("words"))
+    words = F.split(F.trim(F.regexp_replace("doc.text", f"[{WHITE_SPACE}]+", " ")), " ")
+    left = F.array_join(F.slice(words, 1, F.greatest("words", F.lit(1))), " ")
+    text = F.when(F.col("words") > 0, left).otherwise(F.col("doc.text"))
+    changed = {"text": text, "n_chars": F.when(F.col("words") > 0, F.length(text)).otherwise(F.col("doc")["n_chars"]) if "n_chars" in docs.columns else None}
+    return mixed.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

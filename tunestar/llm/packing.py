@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 END_ID = 1
 ID_BYTES = 4
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 TEXTS_AT_ONCE = 500
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
@@ -190,6 +190,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, limits: Limits | None =
                 pieces += packer.add(doc, asked + ids + end, len(asked) // ID_BYTES)
             yield table(pieces)
         yield table([*packer.finish()])
+        known.words.clear()  # the worker may serve tasks that need the memory
 
     text = F.coalesce(docs["text"], F.lit("")).alias("text")
     asked = F.coalesce(docs[prompt], F.lit("")) if prompt else F.lit("")

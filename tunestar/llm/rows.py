@@ -30,6 +30,12 @@ def located(df: DataFrame) -> tuple[DataFrame, Column]:
     raise ValueError("the stored copy of the rows has no file positions")
 
 
+def without_places(docs: DataFrame, place: Column, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``place`` is in ``dropped``; no column name can clash."""
+    nested = docs.select(F.struct("*").alias("doc"), place.alias("place"))
+    return nested.join(dropped.select("place"), "place", "left_anti").select("doc.*")
+
+
 def range_bounds(df: DataFrame, key: str, parts: int, per_part: int = 64) -> list[int]:
     """At most ``parts - 1`` split points that cut the integer column ``key`` into even ranges.
 

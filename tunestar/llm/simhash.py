@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tunestar.llm.components import connected_components
-from tunestar.llm.rows import located
+from tunestar.llm.rows import located, without_places
 from tunestar.session import reliable_checkpoint
 
 BITS = 64
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
+PRINTS_PER_TASK = 20_000  # each becomes more than a hundred keys
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -135,7 +136,8 @@ def _grouped(docs: DataFrame, keep: list[str], shingle_words: int, max_distance:
     """The columns ``keep`` of every row, with its ``print``, its group's ``root`` print and ``component_id``."""
     printed = reliable_checkpoint(docs.select(*keep, fingerprints(docs["text"], shingle_words).alias("print")))
     smallest = printed.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_prints(smallest.select("print"), max_distance))
+    spread = smallest.select("print").repartition(1 + printed.count() // PRINTS_PER_TASK, "print")
+    roots = connected_components(near_prints(spread, max_distance))
     placed = smallest.join(roots, smallest["print"] == roots["node"], "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root")
     )
@@ -161,7 +163,8 @@ def keep_one_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
     """``docs`` with one row of each group of near-duplicates: that of the smallest doc_id.
 
     Of rows that share this id, the first in storage stays; a row without an id
-    stays only where its whole group has none.
+    stays only where its whole group has none.  NULL texts count as empty, and
+    all columns are kept, whatever their names.
     """
     docs, place = located(docs)
     slim = docs.select("doc_id", place.alias("place"), "text")
@@ -169,5 +172,4 @@ def keep_one_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
     smallest = F.col("doc_id").eqNullSafe(F.col("component_id"))
     first = groups.where(smallest).groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     repeats = groups.where(smallest).join(first.where("n > 1"), "root").where("place != first")
-    dropped = groups.where(~smallest).select("place").union(repeats.select("place")).withColumnRenamed("place", "copy_place")
-    return docs.join(dropped, place == F.col("copy_place"), "left_anti")
+    return without_places(docs, place, groups.where(~smallest).select("place").union(repeats.select("place")))
