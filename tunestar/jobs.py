@@ -22,13 +22,24 @@ from pyspark.sql import functions as F
 from tunestar.functions.dates import epoch_ms_to_timestamp
 from tunestar.operators import checks, layout
 from tunestar.operators.keys import with_identity
-from tunestar.plans import accounting, analytics, approximate, etl, event_reports, listening, maintenance, star
+from tunestar.plans import (
+    accounting,
+    analytics,
+    approximate,
+    etl,
+    event_reports,
+    listening,
+    maintenance,
+    recommend,
+    star,
+    upkeep,
+)
 from tunestar.plans.star import build_songplays, build_time, build_users, match_plays, plays
 from tunestar.plans.warehouse import Warehouse
 from tunestar.session import fresh_location, reliable_checkpoint
 from tunestar.sources import json_staging as js
 from tunestar.streaming import event_stream
-from tunestar.tables import SONGPLAYS, STAR
+from tunestar.tables import SONGPLAYS, STAGING_EVENTS, STAR
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -209,6 +220,16 @@ def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.songs_played_together(_events(spark, data_dir))
 
 
+# Recommendations are made as of this instant, from earlier plays alone.
+RECOMMENDED_AT = "TIMESTAMP '2025-12-15 00:00:00 UTC'"
+
+
+def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten songs for every listener that they haven't played yet, learned from all plays until mid-December 2025."""
+    earlier = _events(spark, data_dir).where(F.col("ts") < F.expr(f"unix_millis({RECOMMENDED_AT})"))
+    return recommend.recommend_songs(recommend.songs_heard(earlier, _catalog(spark, data_dir)))
+
+
 def suggest_song_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue songs meant by plays whose text differs only in case, form or outer blanks."""
     return listening.suggest_song_matches(_events(spark, data_dir), _catalog(spark, data_dir))
@@ -591,6 +612,16 @@ def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.staged_event_rows(wh)
 
 
+def incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star kept up to date folder by folder of the event log; rows each run added."""
+    return upkeep.load_by_folder(
+        new_warehouse(spark, "incremental-etl"),
+        read_table(spark, data_dir, "log_files"),
+        _paths(spark, data_dir),
+        read_table(spark, data_dir, "song_files"),
+    )
+
+
 # --- layouts -----------------------------------------------------------------------------
 
 EVEN_PARTS = 8
@@ -678,6 +709,17 @@ def merge_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.scan("users_latest").select("user_id", *maintenance.PROFILE, "last_seen")
 
 
+def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who cancelled erased from the stored event log, facts and users; rows before and after per table."""
+    events, catalog = _events(spark, data_dir), _catalog(spark, data_dir)
+    wh = new_warehouse(spark, "erase-users")
+    no_line = {"file": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")}
+    wh.append("staging_events", events.withColumns(no_line).select(*STAGING_EVENTS.names), check=False, materialize=False)
+    for name in etl.STAR_ORDER:
+        etl.append_star_table(wh, name, events, catalog)
+    return maintenance.erase_users(wh, maintenance.cancelled_users(wh.scan("staging_events"))).drop("folder_to_purge")
+
+
 # --- approximate reports ---------------------------------------------------------------------
 
 

@@ -1,6 +1,6 @@
-"""Table maintenance: rebuild one day of facts, and keep the latest profile per user.
+"""Table maintenance: rebuild one day of facts, keep the latest profile per user, erase users.
 
-Both write every new state into its own folder and re-point the catalog table
+All write every new state into its own folder and re-point the catalog table
 at it only when the write has finished, or overwrite exactly the partitions
 they rebuild; a failed run leaves the previous state readable and nothing is
 deleted by hand.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.dates import epoch_ms_to_timestamp
 from tunestar.operators.checks import enforce
+from tunestar.operators.joins import row_bytes, sized_equi_join
 from tunestar.operators.keys import number_stored
 from tunestar.plans.star import FACT_COLUMNS, build_songplays
 from tunestar.session import reliable_checkpoint
@@ -136,6 +137,52 @@ def upsert_users(wh, batch: DataFrame) -> None:
     wh.replace("users_latest", merged)
 
 
+# --- erasure ---------------------------------------------------------------------------
+
+CANCELLED_PAGE = "Cancellation Confirmation"
+# Tables with personal data and their user column.  The event log comes last: it
+# tells who cancelled, so a run that was stopped can start again.
+PERSONAL_TABLES = {"users_latest": "user_id", "users": "user_id", "songplays": "user_id", "staging_events": "userId"}
+
+
+def cancelled_users(events: DataFrame) -> DataFrame:
+    """Distinct ``user_id`` of the users who confirmed that they cancel their account."""
+    gone = events.where((F.col("page") == CANCELLED_PAGE) & F.col("userId").isNotNull())
+    return gone.select(F.col("userId").alias("user_id")).distinct()
+
+
+def erase_users(wh, users: DataFrame) -> DataFrame:
+    """Delete all rows of ``users`` (``user_id``) from every table that holds personal data.
+
+    A table with such rows is rewritten in its layout to a new folder, and then
+    points there; ids and all other rows stay as they are.  Returns one row per
+    table of the warehouse: ``table_name, rows_before, rows_erased, rows_after``
+    and ``folder_to_purge``.  The files a table leaves behind are erased if this
+    warehouse object has written them.  Otherwise their folder is returned, and
+    whoever keeps the storage has to purge it.
+    """
+    users = reliable_checkpoint(users.select("user_id").distinct())
+    rows = []
+    for name, column in PERSONAL_TABLES.items():
+        if not wh.exists(name):
+            continue
+        stored = wh.scan(name)
+        before = stored.count()
+        kept = sized_equi_join(stored, users, [column], ["user_id"], row_bytes(4), "left_anti")
+        erased, folder = before - kept.count(), None
+        if erased:
+            left = wh.rewrite(name, kept)
+            folder = None if wh.empty_folder(left) else left
+        rows.append((name, before, erased, before - erased, folder))
+    for name in wh.specs:
+        if name not in PERSONAL_TABLES and wh.exists(name):
+            count = wh.row_count(name)
+            rows.append((name, count, 0, count, None))
+    return wh.spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint, folder_to_purge string"
+    )
+
+
 # Reference SQL (DuckDB): facts from rows that arrived before the cut-off for
 # every other date, and from all rows for the rebuilt date.
 REPLACE_DAY_FACTS_SQL = """WITH cut AS (SELECT * FROM play_log WHERE arrived_at < TIMESTAMPTZ '2025-11-16 00:00:00+00'),

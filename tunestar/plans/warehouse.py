@@ -19,7 +19,8 @@ the NOT NULL and length rules as one aggregate (a violation fails the write and
 nothing is written), then insert.  Appends never replace or merge, as
 ``INSERT INTO`` does.
 
-Nothing stored is ever deleted.  :meth:`reset` registers every table at a new,
+Nothing stored is deleted but for what :meth:`Warehouse.empty_folder` is asked
+to erase.  :meth:`reset` registers every table at a new,
 empty folder and leaves earlier folders untouched; a manifest (itself a small
 Parquet table under the warehouse folder) records which folder each table
 uses, so :meth:`open` can re-attach a warehouse in a new session.
@@ -30,16 +31,21 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.operators.checks import enforce
 from tunestar.operators.keys import number_stored
-from tunestar.session import reliable_checkpoint
+from tunestar.session import read_stored, reliable_checkpoint
 from tunestar.tables import ALL_TABLES, BY_NAME, ByKey, Even, Replicated, TableSpec
 
 
+MANIFEST_SCHEMA = "table_name string, folder string, registered_at timestamp_ntz"
+
+
 def _stamp() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
@@ -63,6 +69,7 @@ class Warehouse:
         self.database = database or "tunestar_" + re.sub(r"[^0-9a-z]", "_", uuid.uuid4().hex[:12])
         self.buckets = buckets
         self.specs = {s.name: self._sized(s) for s in specs}
+        self.made: set[str] = set()  # folders this object has created
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}/_db'")
 
     # -- naming -----------------------------------------------------------------
@@ -105,16 +112,21 @@ class Warehouse:
         for spec in specs:
             if self.exists(spec.name):
                 continue
-            folder = f"{self.location}/{spec.name}/{_stamp()}"
+            folder = self._new_folder(spec.name)
             self._register(spec, folder)
             entries.append((spec.name, folder, now))
         if entries:
             self._record(entries)
 
+    def _new_folder(self, name: str) -> str:
+        folder = f"{self.location}/{name}/{_stamp()}"
+        self.made.add(folder)
+        return folder
+
     def _record(self, entries: list[tuple]) -> None:
         """Note in the manifest which folder each table uses from now on."""
         self.spark.createDataFrame(
-            entries, "table_name string, folder string, registered_at timestamp_ntz"
+            entries, MANIFEST_SCHEMA
         ).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def drop(self, spec: TableSpec) -> None:
@@ -141,9 +153,8 @@ class Warehouse:
         ledgers and quarantine tables that restarts and incremental loads read.
         """
         wh = cls(spark, location, database, buckets=buckets)
-        try:
-            manifest = spark.read.parquet(wh.manifest_path)
-        except Exception:
+        manifest = read_stored(spark, wh.manifest_path, MANIFEST_SCHEMA)
+        if manifest is None:
             return wh
         latest = manifest.groupBy("table_name").agg(F.max_by("folder", "registered_at").alias("folder"))
         for row in latest.collect():
@@ -263,6 +274,43 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame) -> None:
         """Write ``df`` as the whole content of the unbucketed table ``name``, then point the table to it."""
         spec = self.spec(name)
-        folder = f"{self.location}/{name}/{_stamp()}"
+        folder = self._new_folder(name)
         self.laid_out(self.positional(df, spec), spec).write.parquet(folder)
         self.attach(name, folder)
+
+    def append_missing(self, name: str, df: DataFrame) -> int:
+        """Append those rows of ``df`` that table ``name`` doesn't hold yet; returns how many.
+
+        Rows are compared whole, NULLs are equal, and ``df`` must not repeat any.
+        """
+        spec = self.spec(name)
+        rows, stored = self.positional(df, spec).alias("r"), self.scan(name).alias("s")
+        same = reduce(and_, (F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in spec.names))
+        missing = reliable_checkpoint(rows.join(stored, same, "left_anti"))
+        count = missing.count()
+        if count:
+            self.append(name, missing, materialize=False)
+        return count
+
+    def rewrite(self, name: str, rows: DataFrame) -> str:
+        """Store ``rows`` as the whole content of table ``name``, laid out as before; returns the folder it leaves.
+
+        ``rows`` may come from the table itself.  They are written to a new
+        folder first, and the table points there only once all are in.
+        """
+        spec, left = self.spec(name), self.folder(name)
+        draft = TableSpec(f"{name}_draft", spec.columns, spec.key, spec.layout, spec.sort_key)
+        folder = self._new_folder(name)
+        self._register(draft, folder)
+        self.laid_out(rows.select(*spec.names), spec).write.insertInto(self.table(draft.name))
+        self.drop(draft)
+        self.attach(name, folder)
+        return left
+
+    def empty_folder(self, folder: str) -> bool:
+        """Remove the files in a table folder that this object has created and no longer uses; False for any other folder."""
+        mine = next((f for f in self.made if folder.rstrip("/").endswith(f.split("://")[-1])), None)
+        if mine is None:
+            return False
+        self.spark.createDataFrame([], "emptied boolean").write.mode("overwrite").parquet(mine)
+        return True

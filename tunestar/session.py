@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings the jobs are written for.  AQE re-plans joins and splits skewed
 # shuffle partitions at run time; ANSI mode makes casts fail loudly instead of
@@ -60,6 +62,21 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tunestar/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was ever stored.
+
+    Only a missing path means that.  Every other error, such as a damaged file
+    or a refused access, passes on, so that no caller starts anew over a table
+    it merely couldn't read.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def reliable_checkpoint(df):
     """Materialise ``df`` as Parquet below the shared folder and read it back.
 

@@ -257,7 +257,14 @@ ETL_LEDGER = TableSpec(
     layout=Replicated(),
 )
 
-SUPPORT_TABLES = (QUARANTINE_LINES, QUARANTINE_FILES, LOADED_FILES, ETL_LEDGER)
+# Updates of the star by newly staged files: the first fact id each was to use, and whether it is complete.
+STAR_UPDATES = TableSpec(
+    "star_updates",
+    (Col("load_id", "string"), Col("state", "string"), Col("first_id", "bigint")),
+    layout=Replicated(),
+)
+
+SUPPORT_TABLES = (QUARANTINE_LINES, QUARANTINE_FILES, LOADED_FILES, ETL_LEDGER, STAR_UPDATES)
 # One current profile per user, kept by upserts.
 LATEST_USERS = TableSpec(
     "users_latest",
