@@ -19,6 +19,7 @@ COMMON_WORDS = (
 # ASCII characters that are neither letters nor digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 NO_ID = -(1 << 63)
+RANGE_BYTES = 64 << 20  # of text that one task compares
 # One in so many of all other words is an anchor too.
 PICKED = 8
 
@@ -110,7 +111,9 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     """
     key = F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID))
     slim = docs.select("doc_id", key.alias("key"), F.coalesce(docs["text"], F.lit("")).alias("text"))
-    bounds = range_bounds(slim, "key", int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
+    bounds = range_bounds(slim, "key", parts)
     in_range = range_of(F.col("key"), bounds)
 
     # Each range gets the first document of the next one as a guest at its end.
@@ -124,7 +127,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("range").orderBy("guest", "key", "tie")
 
     seated = slim.select("doc_id", "key", "text", F.xxhash64("text").alias("tie"), seats)
-    seated = seated.select("doc_id", "key", "text", "tie", "seat.range", "seat.guest")
+    seated = seated.select("doc_id", "key", "text", "tie", "seat.range", "seat.guest").repartitionById(parts, "range")
     n, cut = F.length("text"), F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut))
     both = seated.withColumn("next_text", F.coalesce(F.lead("text").over(order), F.lit("")))

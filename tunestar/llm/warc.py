@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import io
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,6 +18,7 @@ from tunestar.llm.rows import range_bounds, range_of
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST_SCHEMA = "file string, records long, bytes long"
+RANGE_BYTES = 128 << 20  # of html that one task writes
 RECORD_SCHEMA = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
@@ -27,13 +29,18 @@ def _store(uri: str):
     return FileSystem.from_uri(uri)
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def _urn(page_id: int | None, digest: str, copy: int = 0) -> str:
+    """Id of a record: its page and payload, and a number where a page repeats."""
+    return f"<urn:page:{'' if page_id is None else page_id}:{digest[:32]}{f':{copy}' if copy else ''}>"
+
+
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, copy: int, refers_to: int | None, date: str) -> bytes:
     """One WARC record as a gzip member of its own; a revisit keeps the HTTP header only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Record-ID": _urn(page_id, digest, copy),
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"\s", lambda m: f"%{ord(m[0]):02X}", url or ""),
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -42,7 +49,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
         "Content-Length": len(block),
     }
     if refers_to is not None:
-        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:page:{refers_to}>"}
+        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _urn(refers_to, digest)}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 6, mtime=0)
 
@@ -93,7 +100,8 @@ def write_archives(
     fs.create_dir(path, recursive=True)
     html = F.encode(F.coalesce(pages["html"], F.lit("")), "UTF-8")
     ids = pages["page_id"].cast("long").alias("page_id")
-    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    parts = max(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
     bounds = range_bounds(pages, "page_id", parts)
 
     digests = pages.where(F.octet_length(html) >= least_revisit_bytes).select(ids, F.sha2(html, 256).alias("digest")).dropna()
@@ -104,12 +112,12 @@ def write_archives(
     sorted_rows = (
         rows.unionByName(notes, allowMissingColumns=True)
         .withColumn("part", range_of(F.col("page_id"), bounds))
-        .repartition(parts, "part")
+        .repartitionById(parts, F.col("part").cast("int"))
         .sortWithinPartitions("part", "page_id", "turn", "payload", "url")
     )
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        roll, page, stored_at, stored = None, None, {}, set()
+        roll, page, stored_at, stored, copies = None, None, {}, set(), Counter()
         for batch in batches:
             done = []
             for row in batch.itertuples(index=False):
@@ -118,7 +126,7 @@ def write_archives(
                     done += roll.close() if roll else []
                     roll = _Roll(folder, row.part, most_bytes)
                 if page_id != page:
-                    page, stored_at, stored = page_id, {}, set()
+                    page, stored_at, stored, copies = page_id, {}, set(), Counter()
                 if row.turn == 0:
                     stored_at[row.digest] = int(row.stored_at)
                     continue
@@ -128,7 +136,8 @@ def write_archives(
                 if refers_to == page_id and digest not in stored:
                     refers_to = None
                     stored.add(digest)
-                done += roll.write(_record(page_id, row.url, payload, digest, refers_to, date))
+                done += roll.write(_record(page_id, row.url, payload, digest, copies[digest], refers_to, date))
+                copies[digest] += 1
             yield pd.DataFrame(done, columns=["file", "records", "bytes"])
         if roll:
             yield pd.DataFrame([*roll.close()], columns=["file", "records", "bytes"])
@@ -143,7 +152,7 @@ def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
 
 
 def _number(urn: str | None) -> int | None:
-    digits = (urn or "").removeprefix("<urn:page:").removesuffix(">")
+    digits = (urn or "").removeprefix("<urn:page:").partition(":")[0]
     return int(digits) if digits else None
 
 
