@@ -176,3 +176,20 @@ def test_bucket_count_follows_the_warehouse(spark):
         assert _shuffles(_plan(layout.colocated_join(wh.scan("songplays"), wh.scan("songs"), "song_id"))) == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_a_large_dimension_is_copied_in_slices_and_the_facts_stay(spark):
+    facts = spark.range(1000).select((F.col("id") % 97).cast("int").alias("k"), "id")
+    small = spark.range(194).select((F.col("id") % 97).cast("int").alias("k"), F.col("id").alias("v"))
+    joined = layout.replicated_join(facts, small, "k", row_bytes=10, max_bytes=300)
+    assert _plan(joined).count("BroadcastHashJoin") == 7
+    assert _shuffles(_plan(joined)) == 0
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, facts.join(small, "k").collect()))
+
+
+def test_each_even_part_is_written_by_several_tasks(spark, tmp_path):
+    layout.write_even(spark.range(1003).repartition(5), str(tmp_path / "even"), 4, rows_per_file=60)
+    stored = spark.read.parquet(str(tmp_path / "even"))
+    files = stored.groupBy("part").agg(F.countDistinct("_metadata.file_name").alias("files"), F.count("*").alias("rows")).collect()
+    assert sorted(r["rows"] for r in files) == [250, 251, 251, 251]
+    assert all(r["files"] == 5 for r in files)

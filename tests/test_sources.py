@@ -86,3 +86,20 @@ def test_command_line_etl_and_report(spark, tmp_path, capsys):
     assert again.row_count("songplays") == counts["songplays"]
     assert main(["report", "top_songs", "--data", D, "--rows", "3"]) == 0
     assert "play_count" in capsys.readouterr().out
+
+
+def test_log_files_of_many_blocks_keep_their_line_numbers(spark, tmp_path):
+    texts = {"a/one.json": "".join(f"line {i} é\r\n" for i in range(3000)), "two.json": "\n\nthird\rstill third\n\nlast", "b/three.json": "x" * 5000 + "\ny"}
+    for name, text in texts.items():
+        path = tmp_path / "logs" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        lines = read_log_files(spark, str(tmp_path / "logs"))
+        got = sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = [(name, n, line.removesuffix("\r")) for name, text in texts.items() for n, line in enumerate(text.split("\n"), 1)]
+    assert got == sorted(want)
