@@ -28,6 +28,7 @@ from tunestar.plans import (
     approximate,
     etl,
     event_reports,
+    history,
     listening,
     maintenance,
     recommend,
@@ -573,6 +574,13 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven tables of a full load dropped and created anew; their rows before and after."""
+    wh = new_warehouse(spark, "reset-schema")
+    etl.run_etl(wh, read_table(spark, data_dir, "log_files"), _paths(spark, data_dir), read_table(spark, data_dir, "song_files"))
+    return etl.reset_report(wh)
+
+
 def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw log line accounted for after a load, file by file."""
     wh = new_warehouse(spark, "reconcile-load")
@@ -709,12 +717,35 @@ def merge_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.scan("users_latest").select("user_id", *maintenance.PROFILE, "last_seen")
 
 
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's successive profiles with the time each was valid and the plays in it, as stored beside users."""
+    wh = new_warehouse(spark, "user-history")
+    wh.append("user_history", history.user_history(_events(spark, data_dir), _catalog(spark, data_dir)))
+    return wh.scan("user_history")
+
+
+def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log and its facts loaded month by month of arrival, then stored as one load would store them."""
+    events, catalog = _events(spark, data_dir), _catalog(spark, data_dir)
+    wh = new_warehouse(spark, "compact-tables")
+    month = F.date_format(F.to_utc_timestamp(F.col("arrived_at"), F.current_timezone()), "yyyy-MM")
+    for name in sorted(r[0] for r in events.select(month).distinct().collect()):
+        loaded = events.where(month == name)
+        wh.append("staging_events", _as_staged(loaded), check=False, materialize=False)
+        etl.append_star_table(wh, "songplays", loaded, catalog)
+    return maintenance.compact_tables(wh, ["staging_events", "songplays"])
+
+
+def _as_staged(events: DataFrame) -> DataFrame:
+    """The event log with the columns of staging_events; its rows come from no file."""
+    return events.withColumns({"file": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")}).select(*STAGING_EVENTS.names)
+
+
 def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who cancelled erased from the stored event log, facts and users; rows before and after per table."""
     events, catalog = _events(spark, data_dir), _catalog(spark, data_dir)
     wh = new_warehouse(spark, "erase-users")
-    no_line = {"file": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")}
-    wh.append("staging_events", events.withColumns(no_line).select(*STAGING_EVENTS.names), check=False, materialize=False)
+    wh.append("staging_events", _as_staged(events), check=False, materialize=False)
     for name in etl.STAR_ORDER:
         etl.append_star_table(wh, name, events, catalog)
     return maintenance.erase_users(wh, maintenance.cancelled_users(wh.scan("staging_events"))).drop("folder_to_purge")

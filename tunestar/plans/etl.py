@@ -44,6 +44,15 @@ def reset_schema(wh: Warehouse, names: list[str] | None = None) -> None:
     wh.reset(names or [t.name for t in ALL_TABLES] + ["quarantine_log_lines", "quarantine_song_files"])
 
 
+def reset_report(wh: Warehouse) -> DataFrame:
+    """Reset the seven tables; ``table_name, rows_before, rows_after`` for each, a missing table counting as empty."""
+    names = [t.name for t in ALL_TABLES]
+    before = {n: wh.row_count(n) if wh.exists(n) else 0 for n in names}
+    reset_schema(wh, names)
+    rows = [(n, before[n], wh.row_count(n)) for n in names]
+    return wh.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
 # --- staging ---------------------------------------------------------------------
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.functions.dates import epoch_ms_to_timestamp
+from tunestar.operators import layout
 from tunestar.operators.checks import enforce
 from tunestar.operators.joins import row_bytes, sized_equi_join
 from tunestar.operators.keys import number_stored
@@ -183,6 +184,29 @@ def erase_users(wh, users: DataFrame) -> DataFrame:
     )
 
 
+# --- compaction ------------------------------------------------------------------------
+
+
+def compact_tables(wh, names: list[str]) -> DataFrame:
+    """Rewrite tables that many small loads left in many files as one load would store them.
+
+    Rows, ids and layouts stay.  A table that wouldn't have fewer files is left
+    alone, so a second run changes nothing.  Returns one row per table:
+    ``table_name, row_count, files_before, files_after`` and ``unsorted_files``,
+    those out of the order of the table's sort column.
+    """
+    rows = []
+    for name in names:
+        before = wh.files(name)
+        wh.rewrite(name, wh.scan(name), only_if_fewer_files=True)
+        key = wh.spec(name).sort_key
+        unsorted = layout.sorted_report(wh.scan(name), name, key).first()["unsorted_files"] if key else 0
+        rows.append((name, wh.row_count(name), before, wh.files(name), unsorted))
+    return wh.spark.createDataFrame(
+        rows, "table_name string, row_count bigint, files_before int, files_after int, unsorted_files int"
+    )
+
+
 # Reference SQL (DuckDB): facts from rows that arrived before the cut-off for
 # every other date, and from all rows for the rebuilt date.
 REPLACE_DAY_FACTS_SQL = """WITH cut AS (SELECT * FROM play_log WHERE arrived_at < TIMESTAMPTZ '2025-11-16 00:00:00+00'),

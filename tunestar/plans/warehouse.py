@@ -292,18 +292,27 @@ class Warehouse:
             self.append(name, missing, materialize=False)
         return count
 
-    def rewrite(self, name: str, rows: DataFrame) -> str:
+    def files(self, name: str) -> int:
+        """Stored files with rows of table ``name``."""
+        return self.scan(name).select("_metadata.file_path").distinct().count()
+
+    def rewrite(self, name: str, rows: DataFrame, only_if_fewer_files: bool = False) -> str | None:
         """Store ``rows`` as the whole content of table ``name``, laid out as before; returns the folder it leaves.
 
         ``rows`` may come from the table itself.  They are written to a new
-        folder first, and the table points there only once all are in.
+        folder first, and the table points there only once all are in.  With
+        ``only_if_fewer_files`` the table stays as it is, and None is returned,
+        if it wouldn't have fewer files.
         """
         spec, left = self.spec(name), self.folder(name)
         draft = TableSpec(f"{name}_draft", spec.columns, spec.key, spec.layout, spec.sort_key)
         folder = self._new_folder(name)
         self._register(draft, folder)
         self.laid_out(rows.select(*spec.names), spec).write.insertInto(self.table(draft.name))
+        worse = only_if_fewer_files and self.files(draft.name) >= self.files(name)
         self.drop(draft)
+        if worse:
+            return None
         self.attach(name, folder)
         return left
 

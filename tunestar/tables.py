@@ -274,4 +274,21 @@ LATEST_USERS = TableSpec(
     layout=Replicated(),
 )
 
-BY_NAME = {t.name: t for t in [*ALL_TABLES, *SUPPORT_TABLES, LATEST_USERS]}
+# Every profile a user had, with the time it was valid.
+USER_HISTORY = TableSpec(
+    "user_history",
+    (
+        Col("user_id", "int", True),
+        Col("valid_from", "timestamp_ntz", True),
+        Col("valid_to", "timestamp_ntz"),
+        _v("first_name"),
+        _v("last_name"),
+        Col("gender", "string", False, CHAR1_BYTES),
+        _v("level"),
+        Col("plays", "bigint", True),
+    ),
+    key="user_id",
+    layout=Replicated(),
+)
+
+BY_NAME = {t.name: t for t in [*ALL_TABLES, *SUPPORT_TABLES, LATEST_USERS, USER_HISTORY]}
