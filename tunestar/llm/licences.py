@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm.licence_texts import TEMPLATES
+from tunestar.session import reliable_checkpoint
 
 LEAST_DICE = 0.8
+MOST_BREAKS = 4  # edits that shift the words of a passage, each so that the rest votes for another place
 # ASCII characters that are neither letters nor digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -46,45 +48,52 @@ def telling_words(templates: list[list[str]], reach: float) -> list[str]:
 
 
 def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
-    """Passages of ``docs`` that are at least ``least`` like a licence template.
-
-    Every line, every paragraph between blank lines and the whole text are
-    compared.  Returns ``doc_id, licence, template, dice, passage``, one row
-    for each such passage and its most similar template (the first of equals).
-    A passage that a document repeats counts once; repeated rows count each for
-    themselves.  NULL and empty texts have none; other columns are ignored.
-
-    Passages without any of the :func:`telling_words` are passed over.  Two
-    texts can't be alike unless their sizes are, so only passages within the
-    bounds that a template's size and ``least`` leave are cut into pairs of
-    words.  ``templates`` is a given list and small, which is why it is
-    broadcast; pairs that no template has end there.
+    """Passages of ``docs`` that are at least ``least`` like a licence template, wherever in a text they stand.
+
+    Returns ``doc_id, licence, template, dice, passage`` (the passage's words).
+    Where passages overlap, the one most like its template counts, of equals the
+    longest, then the first template.  Repeated rows count each for themselves,
+    NULL and empty texts have none, and other columns are ignored.
+
+    Word pairs that a text and a template share vote for the place where the
+    template would begin.  A place with enough votes gives a passage of the
+    template's length, whose pairs are compared.  Two texts can't be alike unless
+    their sizes are, so templates too long for what is left of the text are
+    passed over, and so are texts without any of the :func:`telling_words`.
+    ``templates`` is a given list and small, which is why it is broadcast.
     """
     reach = least / (2 - least)
     listed = docs.sparkSession.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, text string")
-    known = listed.select("template", "licence", words(F.col("text")).alias("words"))
-    telling = telling_words([r["words"] for r in known.select("words").collect()], reach)
-    known = known.select("template", "licence", (F.size("words") + 1).alias("size"), F.explode(pairs(F.col("words"))).alias("pair"))
-    known = known.groupBy("template", "licence", "size", "pair").agg(F.count("*").alias("uses"))
-    sizes = known.agg(F.min("size"), F.max("size")).first()
-
-    text = F.col("text")
-    parts = F.array_distinct(F.concat(F.array(text), F.split(text, r"\r?\n[ \t]*\r?\n"), F.split(text, r"\r?\n")))
+    listed = listed.select("template", "licence", words(F.col("text")).alias("words"))
+    telling = telling_words([r["words"] for r in listed.select("words").collect()], reach)
+    placed = listed.select("template", "licence", F.size("words").alias("length"), F.posexplode(pairs(F.col("words"))).alias("at", "pair"))
+    known = placed.groupBy("template", "pair").agg(F.count("*").alias("uses"))
+
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text", F.lower("text").alias("lower"))
-    telling_rows = rows.where(reduce(Column.__or__, [F.contains("lower", F.lit(w)) for w in telling]))
-    passages = telling_rows.select("doc_id", "row", F.explode(parts).alias("passage"))
-    worded = passages.select("*", words(F.col("passage")).alias("words")).select("*", F.coalesce(F.size("words") + 1, F.lit(0)).alias("n"))
-    candidate = F.col("n").between(sizes[0] * reach, sizes[1] / reach) & F.arrays_overlap("words", F.array(*map(F.lit, telling)))
-    fitting = F.when(candidate, pairs(F.col("words")))
-    met = (
-        worded.select("doc_id", "row", "passage", "n", F.explode(fitting).alias("pair"))
-        .join(F.broadcast(known), "pair")
-        .where(F.col("n").between(F.col("size") * reach, F.col("size") / reach))
+    rows = rows.where(reduce(Column.__or__, [F.contains("lower", F.lit(w)) for w in telling]))
+    worded = reliable_checkpoint(rows.select("doc_id", "row", words(F.col("text")).alias("words")))
+    begin = (F.col("place") - F.col("at")).alias("begin")
+    votes = (
+        worded.select("doc_id", "row", "words", F.posexplode(pairs(F.col("words"))).alias("place", "pair"))
+        .select("doc_id", "row", F.size("words").alias("n"), "place", "pair")
+        .join(F.broadcast(placed), "pair")
+        .groupBy("doc_id", "row", "n", "template", "licence", "length", begin).agg(F.count("*").alias("votes"))
     )
-    passage = ["row", "doc_id", "passage"]
-    shared = met.groupBy(*passage, "n", "template", "licence", "size", "pair").agg(F.least(F.count("*"), F.first("uses")).alias("both"))
-    dice = (2 * F.sum("both") / (F.col("n") + F.col("size"))).alias("dice")
-    alike = shared.groupBy(*passage, "n", "template", "licence", "size").agg(dice).where(F.col("dice") >= least)
-    best = alike.groupBy(*passage).agg(F.max(F.struct("dice", (-F.col("template")).alias("order"), "licence")).alias("best"))
-    return best.select("doc_id", "best.licence", (-F.col("best.order")).alias("template"), "best.dice", "passage")
-
+    fits = F.least(F.col("n"), F.col("begin") + F.col("length")) - F.greatest("begin", F.lit(0)) + 1 >= (F.col("length") + 1) * reach
+    places = votes.where(fits & (F.col("votes") >= (F.col("length") + 1) * reach / MOST_BREAKS)).drop("votes", "n")
+
+    first = F.greatest("begin", F.lit(0))
+    window = F.slice("words", first + 1, F.col("length") + F.col("begin") - first)
+    passages = places.join(worded.select("row", "words"), "row").withColumn("words", window)
+    passage = ["doc_id", "row", "template", "licence", "length", "begin", "words"]
+    met = passages.select(*passage, F.explode(pairs(F.col("words"))).alias("pair")).join(F.broadcast(known), ["template", "pair"])
+    shared = met.groupBy(*passage, "pair").agg(F.least(F.count("*"), F.first("uses")).alias("both"))
+    dice = (2 * F.sum("both") / (F.size("words") + F.col("length") + 2)).alias("dice")
+    alike = shared.groupBy(*passage).agg(dice).where(F.col("dice") >= least)
+
+    before = Window.partitionBy("row").orderBy("begin", "template").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.col("begin") >= F.coalesce(F.max(F.col("begin") + F.col("length")).over(before), F.col("begin"))
+    order = F.struct("dice", "length", (-F.col("template")).alias("order"), (-F.col("begin")).alias("first"), "licence", "words")
+    best = alike.withColumn("apart", apart).withColumn("stretch", F.sum(F.col("apart").cast("int")).over(Window.partitionBy("row").orderBy("begin", "template")))
+    best = best.groupBy("doc_id", "row", "stretch").agg(F.max(order).alias("best"))
+    return best.select("doc_id", "best.licence", (-F.col("best.order")).alias("template"), "best.dice", F.array_join("best.words", " ").alias("passage"))
