@@ -80,13 +80,14 @@ def _one_object(text: Column) -> Column:
 
     The strict parser rejects single quotes but reads the first value only.
     Text after it shows in arrays that go on behind ``text``: each added element
-    counts only if ``text`` doesn't close the array itself.
+    counts only if ``text`` doesn't close the array itself, for which it needs a
+    bracket.
     """
 
     def length(added: str) -> Column:
         return F.call_function("json_array_length", F.concat(F.lit("["), text, F.lit(added + "]")))
 
-    single = (length(",0") == 2) & (length(",0,0") == 3)
+    single = (length(",0") == 2) & (~text.contains("]") | (length(",0,0") == 3))
     opens_object = F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{")
     return F.coalesce(opens_object & F.try_parse_json(text).isNotNull() & single, F.lit(False))
 
