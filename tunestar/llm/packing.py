@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 END_ID = 1
 ID_BYTES = 4
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 TEXTS_AT_ONCE = 500
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
