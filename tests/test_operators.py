@@ -173,7 +173,7 @@ def test_bucket_count_follows_the_warehouse(spark):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert _shuffles(_plan(layout.colocated_join(wh.scan("songplays"), wh.scan("songs"), "song_id"))) == 0
+        assert _shuffles(_plan(layout.colocated_join(wh.scan("songplays"), wh.scan("songs"), "song_id", 1000))) == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
@@ -193,3 +193,25 @@ def test_each_even_part_is_written_by_several_tasks(spark, tmp_path):
     files = stored.groupBy("part").agg(F.countDistinct("_metadata.file_name").alias("files"), F.count("*").alias("rows")).collect()
     assert sorted(r["rows"] for r in files) == [250, 251, 251, 251]
     assert all(r["files"] == 5 for r in files)
+
+
+def test_a_hot_bucket_is_joined_by_several_tasks_in_place(spark, tmp_path):
+    facts = spark.range(6000).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(7).alias("k"), F.col("id").alias("v"))
+    songs = spark.range(0, 6000, 2).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w")).union(spark.sql("SELECT 7L, 1L"))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for name, rows in (("hot_facts", facts), ("hot_songs", songs)):
+        rows.write.bucketBy(8, "k").option("path", str(tmp_path / name)).saveAsTable(name)
+    try:
+        stored = [spark.table(name) for name in ("hot_facts", "hot_songs")]
+        joined = layout.colocated_join(*stored, "k", row_bytes=16, hot_rows=100)
+        assert _shuffles(_plan(joined)) == 0
+        assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, facts.join(songs, "k").collect()))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        spread = layout.colocated_join(*stored, "k", row_bytes=16, hot_rows=100)
+        tasks = spread.where("k = 7").select(F.spark_partition_id().alias("task"), "v")
+        assert tasks.count() == 4000
+        assert spread.rdd.getNumPartitions() > 8 + 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+        spark.sql("DROP TABLE hot_facts")
+        spark.sql("DROP TABLE hot_songs")

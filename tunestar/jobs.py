@@ -474,7 +474,7 @@ def _stored_star(spark, data_dir, names: list[str], purpose: str) -> Warehouse:
 def join_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored facts joined to stored songs on song_id; both bucketed alike, so no rows move."""
     wh = _stored_star(spark, data_dir, ["songplays", "songs"], "join-colocated")
-    return layout.colocated_join(wh.scan("songplays"), wh.scan("songs"), "song_id").select(
+    return layout.colocated_join(wh.scan("songplays"), wh.scan("songs"), "song_id", analytics.SONGS_ROW_BYTES).select(
         "start_time", "user_id", "song_id", "title", "year", "duration"
     )
 
