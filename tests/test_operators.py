@@ -143,6 +143,24 @@ def test_approximate_reports_within_their_error(spark):
     assert must <= {r["title"] for r in top}
 
 
+def test_active_users_of_two_periods_within_their_error(spark):
+    events = spark.read.parquet(f"{D}/play_log.parquet").where("userId IS NOT NULL AND ts IS NOT NULL")
+    users = {}
+    for day, user in events.select(event_date("ts"), "userId").distinct().collect():
+        users.setdefault(day, set()).add(user)
+
+    def between(last, most, least):
+        return set().union(*(u for day, u in users.items() if least <= (last - day).days <= most))
+
+    got = jobs.active_users_between(spark, D).collect()
+    assert {r["last_day"] for r in got} == set(users)
+    for r in got:
+        assert (r["last_day"] - r["first_day"]).days == 29
+        now, before = between(r["last_day"], 29, 0), between(r["last_day"], 59, 30)
+        assert abs(r["active_users"] - len(now)) <= 0.05 * len(now)
+        assert abs(r["returning_users"] - len(now & before)) <= 0.05 * len(now | before)
+
+
 def test_user_upsert_equals_one_pass(spark):
     got = {r["user_id"]: r for r in jobs.merge_users_latest(spark, D).collect()}
     events = spark.read.parquet(f"{D}/play_log.parquet").where("userId IS NOT NULL AND ts IS NOT NULL")

@@ -5,7 +5,7 @@ import pytest
 from data_folders import data_dir
 from oracle import assert_same, duck
 from tunestar import jobs
-from tunestar.plans import analytics, event_reports, star
+from tunestar.plans import analytics, event_reports, listening, star
 from tunestar.tables import EVENT_COLUMNS
 
 EVENT_LOG_COLUMNS = EVENT_COLUMNS + ["arrived_at"]
@@ -51,6 +51,7 @@ CASES = [
     ("join_replicated", jobs.join_replicated, jobs.JOIN_REPLICATED_SQL, None),
     ("join_star", jobs.join_star, jobs.JOIN_STAR_SQL, None),
     ("user_level_changes", jobs.user_level_changes, event_reports.USER_LEVEL_CHANGES_SQL, None),
+    ("peak_concurrent_plays", jobs.peak_concurrent_plays, listening.PEAK_CONCURRENT_PLAYS_SQL, None),
     ("artist_plays_by_level", jobs.artist_plays_by_level, analytics.ARTIST_PLAYS_BY_LEVEL_SQL, None),
 ]
 

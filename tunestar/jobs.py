@@ -211,6 +211,11 @@ def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.session_lengths(_events(spark, data_dir))
 
 
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the most songs playing at the same time and when that was."""
+    return listening.peak_concurrent_plays(_events(spark, data_dir))
+
+
 def user_retention_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each registration week's users with a play in every later week."""
     return listening.user_retention_by_week(_events(spark, data_dir))
@@ -765,10 +770,15 @@ def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played titles estimated from a count-min sketch of the facts."""
+    """The ten most played titles estimated in bounded memory."""
     return approximate.approx_top_songs(_facts(spark, data_dir), star.build_songs(_catalog(spark, data_dir)))
 
 
+def active_users_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's active users of the last 30 days and how many of them returned, from stored daily sketches."""
+    return approximate.active_users(reliable_checkpoint(approximate.summarise_days(_events(spark, data_dir))))
+
+
 # --- streaming -------------------------------------------------------------------------------
 
 

@@ -6,25 +6,25 @@
 * Play-length percentiles per day: ``percentile_approx`` (Greenwald-Khanna)
   with accuracy 10 000, a rank error of at most 0.01% of each day's plays;
   every returned value is one of the day's lengths.
-* Top titles: a count-min sketch of the fact table's song_id column, built as
-  a plain aggregate into ``depth x width`` counters.  The sketch is bounded by
-  its parameters, not by the data, so it is safe to copy to every task; each
-  estimate exceeds the true count by at most ``e / width`` of all plays with
-  probability ``1 - exp(-depth)``, and never falls below it.
+* Top titles: ``approx_top_k``, which tracks a fixed number of titles.
+* Active users of any period: one theta sketch of users per day, stored once
+  and merged for the period asked for.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.functions.dates import event_date
+from tunestar.operators.joins import row_bytes, sized_equi_join
 from tunestar.plans.star import plays
+from tunestar.tables import VARCHAR_BYTES
 
 HLL_RELATIVE_SD = 0.01
 PERCENTILE_ACCURACY = 10_000
+TRACKED_TITLES = 500_000
+SKETCH_LOG2 = 14  # a sketch keeps up to two to this power hashes of users
 
 
 def approx_daily_active_users(events: DataFrame, rsd: float = HLL_RELATIVE_SD) -> DataFrame:
@@ -41,45 +41,41 @@ def approx_play_length_quantiles(events: DataFrame, accuracy: int = PERCENTILE_A
     return per_day.select("event_date", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def sketch_width(relative_error: float) -> int:
-    """Counters per row for an additive error of ``relative_error`` times the total count."""
-    return int(math.ceil(math.e / relative_error))
-
+def approx_top_songs(songplays: DataFrame, songs: DataFrame, k: int = 10, tracked: int = TRACKED_TITLES) -> DataFrame:
+    """Estimated ``k`` most played titles, each play counted once per ``songs`` row of its song_id.
 
-def count_min_sketch(keys: DataFrame, key: str, depth: int, width: int) -> DataFrame:
-    """(row, cell, n): the counters of a count-min sketch over column ``key``."""
-    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
-    tagged = keys.where(F.col(key).isNotNull()).select(key, rows)
-    cell = F.pmod(F.xxhash64(F.col(key), F.col("row")), F.lit(width)).cast("int").alias("cell")
-    return tagged.select("row", cell).groupBy("row", "cell").agg(F.count(F.lit(1)).alias("n"))
+    A count is off by at most about ``3 / tracked`` of all plays.
+    """
+    facts, titles = songplays.select("song_id"), songs.select(F.col("song_id").alias("id"), "title")
+    joined = sized_equi_join(facts, titles, ["song_id"], ["id"], row_bytes(VARCHAR_BYTES, VARCHAR_BYTES))
+    top = joined.agg(F.expr(f"approx_top_k(title, {k}, {tracked})").alias("top")).select(F.inline("top"))
+    named = top.select(F.col("item").alias("title"), F.col("count").cast("double").alias("play_count_estimate"))
+    return named.orderBy(F.desc("play_count_estimate"), F.asc_nulls_last("title"))
 
 
-def sketch_estimates(sketch: DataFrame, candidates: DataFrame, key: str, depth: int, width: int) -> DataFrame:
-    """(key, estimate): the minimum counter over the sketch rows, for each candidate key."""
-    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
-    probes = candidates.select(key, rows)
-    probes = probes.select(key, "row", F.pmod(F.xxhash64(F.col(key), F.col("row")), F.lit(width)).cast("int").alias("cell"))
-    hit = probes.join(F.broadcast(sketch), ["row", "cell"], "left")
-    return hit.groupBy(key).agg(F.min(F.coalesce("n", F.lit(0))).alias("estimate"))
+def summarise_days(events: DataFrame) -> DataFrame:
+    """``event_date, users``: a sketch of each day's distinct known users, at most 128 KiB however many they are."""
+    known = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    return known.groupBy(event_date("ts").alias("event_date")).agg(F.theta_sketch_agg("userId", SKETCH_LOG2).alias("users"))
 
 
-def approx_top_songs(
-    songplays: DataFrame, songs: DataFrame, k: int = 10, relative_error: float = 1e-5, depth: int = 5
-) -> DataFrame:
-    """Estimated ``k`` most played titles: per-song sketch estimates summed per title.
+def active_users(days: DataFrame, period: int = 30) -> DataFrame:
+    """Active users of the ``period`` days up to each day, and those of them also active in the ``period`` before.
 
-    A title's count is the sum, over its ``songs`` rows, of the plays of the
-    row's song_id (as joining facts to songs counts them); the estimate uses
-    the sketch's count for each song_id in place of the exact one.  The sketch
-    holds ``depth * e / relative_error`` counters (about 1.4 million by
-    default), independent of the number of plays.
+    ``days`` comes from :func:`summarise_days`; the event log isn't read again.
+    Only days with events get a row.  Errors have a standard deviation of 0.8%
+    of the users of both periods together.
     """
-    width = sketch_width(relative_error)
-    sketch = count_min_sketch(songplays.select("song_id"), "song_id", depth, width)
-    ids = songs.select("song_id").where(F.col("song_id").isNotNull()).distinct()
-    est = sketch_estimates(sketch, ids, "song_id", depth, width)
-    per_title = songs.select("song_id", "title").join(est, "song_id").groupBy("title").agg(
-        F.sum("estimate").cast("double").alias("play_count_estimate")
+    later = F.explode(F.sequence(F.lit(0), F.lit(2 * period - 1))).alias("later")
+    seen = days.select("event_date", "users", later).withColumn("last_day", F.date_add("event_date", F.col("later")))
+    both = seen.groupBy("last_day").agg(
+        F.theta_union_agg(F.when(F.col("later") < period, F.col("users")), SKETCH_LOG2).alias("now"),
+        F.theta_union_agg(F.when(F.col("later") >= period, F.col("users")), SKETCH_LOG2).alias("before"),
+        F.min("later").alias("since"),
+    )
+    return both.where("since = 0").select(
+        F.date_sub("last_day", period - 1).alias("first_day"),
+        "last_day",
+        F.theta_sketch_estimate("now").cast("double").alias("active_users"),
+        F.theta_sketch_estimate(F.theta_intersection("now", "before")).cast("double").alias("returning_users"),
     )
-    per_title = per_title.where(F.col("play_count_estimate") > 0)
-    return per_title.orderBy(F.desc("play_count_estimate"), F.asc_nulls_last("title")).limit(k)

@@ -8,9 +8,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestar.functions.dates import epoch_ms_to_timestamp
+from tunestar.functions.dates import epoch_ms_to_timestamp, event_date
 from tunestar.plans.event_reports import unmatched_plays
 from tunestar.plans.star import START_TIME_SQL, plays
+from tunestar.session import reliable_checkpoint
 
 # The characters with the Unicode property White_Space.
 UNICODE_WHITE_SPACE = (
@@ -56,6 +57,50 @@ SESSION_LENGTHS_SQL = f"""WITH sessions AS (
 SELECT *, cume_dist() OVER (PARTITION BY level ORDER BY length_seconds) AS length_share FROM sessions"""
 
 
+HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
+# No play is taken to last longer than this; it only keeps broken lengths within a bigint.
+LONGEST_PLAY_SECONDS = 10**12
+
+
+def peak_concurrent_plays(events: DataFrame) -> DataFrame:
+    """Per date with a play: the most songs sounding at one moment, and the first such moment.
+
+    Repeated rows count once; a song has ended at the moment its last second is over.
+
+    Starts add one and ends take one away.  These changes are summed per moment,
+    then per hour; running totals over the hours, one row each, give every hour
+    its opening number, so that hours are worked on apart from each other.
+    """
+    played = plays(events).where("ts IS NOT NULL AND length > 0 AND length < double('Infinity')").distinct()
+    seconds = F.ceil(F.least("length", F.lit(float(LONGEST_PLAY_SECONDS))))
+    midnight = F.col("ts") - F.pmod("ts", F.lit(DAY_MS))
+    change = lambda moment, by, starts: F.struct(moment.alias("moment"), F.lit(by).alias("by"), F.lit(starts).alias("starts"))
+    changes = F.array(change(F.col("ts"), 1, 1), change(F.col("ts") + seconds * 1000, -1, 0), change(midnight, 0, 0))
+    moments = played.select(F.inline(changes)).groupBy("moment").agg(F.sum("by").alias("by"), F.sum("starts").alias("starts"))
+    moments = reliable_checkpoint(moments.withColumn("hour", F.floor(F.col("moment") / HOUR_MS)))
+    per_hour = moments.groupBy("hour").agg(F.sum("by").alias("by"))
+    opening = per_hour.select("hour", (F.sum("by").over(Window.orderBy("hour")) - F.col("by")).alias("opening"))
+    so_far = F.sum("by").over(Window.partitionBy("hour").orderBy("moment"))
+    sounding = moments.withColumn("so_far", so_far).join(opening, "hour").withColumn("n", F.col("opening") + F.col("so_far"))
+    peak = F.max(F.struct("n", (-F.col("moment")).alias("back"))).alias("peak")
+    days = sounding.groupBy(event_date("moment").alias("play_date")).agg(peak, F.sum("starts").alias("starts")).where("starts > 0")
+    return days.select("play_date", F.col("peak.n").alias("peak_plays"), epoch_ms_to_timestamp(-F.col("peak.back")).alias("peak_time"))
+
+
+PEAK_CONCURRENT_PLAYS_SQL = """WITH played AS (
+    SELECT DISTINCT * FROM play_log WHERE page = 'NextSong' AND ts IS NOT NULL AND length > 0 AND isfinite(length)),
+changes AS (
+    SELECT ts AS moment, 1 AS change FROM played
+    UNION ALL SELECT ts + CAST(ceil(length) AS BIGINT) * 1000, -1 FROM played
+    UNION ALL SELECT ts - ts % 86400000, 0 FROM played),
+sounding AS (SELECT moment, SUM(SUM(change)) OVER (ORDER BY moment) AS n FROM changes GROUP BY moment)
+SELECT CAST(epoch_ms(moment) AS DATE) AS play_date, CAST(MAX(n) AS BIGINT) AS peak_plays,
+       date_trunc('second', epoch_ms(arg_min(moment, (-n, moment)))) AS peak_time
+FROM sounding GROUP BY play_date
+HAVING play_date IN (SELECT CAST(epoch_ms(ts) AS DATE) FROM played)"""
+
+
 def week_start(epoch_ms: Column) -> Column:
     """The Monday (UTC) of the week that holds an instant."""
     days = F.floor(epoch_ms / 86_400_000)  # 1970-01-01 was a Thursday
