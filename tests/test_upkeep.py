@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from data_folders import data_dir
 from tunestar import jobs
-from tunestar.plans import etl, maintenance, recommend, upkeep
+from tunestar.plans import etl, maintenance, recommend, star, upkeep
 from tunestar.plans.warehouse import Warehouse
 from tunestar.session import fresh_location
 from tunestar.streaming import event_stream
@@ -108,3 +108,21 @@ def test_unreadable_tables_are_not_taken_for_new_ones(spark, tmp_path):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         event_stream._next_id_before(spark, f"{tmp_path}/sink_next_ids", 3)
     assert event_stream._next_id_before(spark, f"{tmp_path}/none_yet", 3) == 0
+
+
+def test_late_songs_get_the_facts_of_earlier_plays(spark):
+    folder = data_dir("sf0.001")
+    rows = jobs.backfill_late_songs(spark, folder).collect()
+    counts = Counter(r["delivery"] for r in rows)
+    assert min(counts.values()) > 0 and len(counts) == 2
+    assert sorted(r["songplay_id"] for r in rows) == list(range(len(rows)))
+    assert max(r["songplay_id"] for r in rows if r["delivery"] == 1) == counts[1] - 1
+
+    wh = jobs.new_warehouse(spark, "one-load")
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in ("log_files", "song_files", "song_catalog")}
+    etl.load_staging(wh, tables["log_files"], jobs._paths(spark, folder), tables["song_files"])
+    both = wh.scan("staging_songs").select("title", "artist_name", "song_id", "artist_id").unionByName(
+        tables["song_catalog"].select("title", "artist_name", "song_id", "artist_id")
+    )
+    want = star.build_songplays(wh.scan("staging_events"), both)
+    assert Counter(tuple(r)[1:-1] for r in rows) == Counter(map(tuple, want.collect()))

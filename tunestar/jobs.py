@@ -32,6 +32,7 @@ from tunestar.plans import (
     listening,
     maintenance,
     recommend,
+    related,
     star,
     upkeep,
 )
@@ -216,6 +217,11 @@ def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.peak_concurrent_plays(_events(spark, data_dir))
 
 
+def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All artists ranked by how close their audience is to that of the artist with the most listeners."""
+    return related.related_artists(related.audiences(_events(spark, data_dir), _catalog(spark, data_dir)))
+
+
 def user_retention_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each registration week's users with a play in every later week."""
     return listening.user_retention_by_week(_events(spark, data_dir))
@@ -445,6 +451,15 @@ def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of the raw logs against the song files, then those of songs that came later, in ``song_catalog``."""
+    wh = new_warehouse(spark, "backfill-late-songs")
+    etl.load_staging(wh, read_table(spark, data_dir, "log_files"), _paths(spark, data_dir), read_table(spark, data_dir, "song_files"))
+    etl.append_star_table(wh, "songplays", wh.scan("staging_events"), wh.scan("staging_songs"))
+    first_late = upkeep.backfill(wh, _catalog(spark, data_dir))
+    return wh.scan("songplays").withColumn("delivery", F.when(F.col("songplay_id") < first_late, 1).otherwise(2))
+
+
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty users table and append build_users twice, by column position."""
     wh = new_warehouse(spark, "insert-select")

@@ -115,3 +115,14 @@ def load_by_folder(wh: Warehouse, lines: DataFrame, paths: dict[str, str], song_
     return wh.spark.createDataFrame(
         rows, "folder string, staged_events bigint, rejected_lines bigint, songplays_added bigint, users_added bigint, time_added bigint"
     )
+
+
+def backfill(wh: Warehouse, late: DataFrame) -> int:
+    """Append the facts that the staged events have with ``late``, newly delivered catalogue records.
+
+    Stored facts aren't rewritten; returns the id from which the new ones count.
+    A play that already has facts of earlier records gets those of the late ones too.
+    """
+    first = wh.next_id(SONGPLAYS)
+    append_star_table(wh, "songplays", wh.scan("staging_events"), late)
+    return first
