@@ -31,6 +31,7 @@ from tunestar.plans import (
     history,
     listening,
     maintenance,
+    misspelt,
     recommend,
     related,
     star,
@@ -247,6 +248,11 @@ def suggest_song_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.suggest_song_matches(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
+def misspelt_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue songs within two typing errors of plays that match no record."""
+    return misspelt.misspelt_songs(_events(spark, data_dir), _catalog(spark, data_dir))
+
+
 def artist_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per artist split into paid and free listeners."""
     return analytics.artist_plays_by_level(_facts(spark, data_dir))
