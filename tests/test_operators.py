@@ -12,7 +12,7 @@ from data_folders import data_dir
 from tunestar import jobs
 from tunestar.functions.dates import epoch_ms_to_timestamp, event_date
 from tunestar.operators import layout
-from tunestar.operators.joins import salted_equi_join, sized_equi_join
+from tunestar.operators.joins import hot_groups, salted_equi_join, sized_equi_join
 from tunestar.operators.keys import with_identity
 from tunestar.plans import analytics, star
 
@@ -44,6 +44,18 @@ def test_salted_join_equals_plain_join(spark):
     assert anti_salted.count() == anti_plain.count()
 
 
+def test_only_hot_keys_are_repeated(spark):
+    """Rows of the small side move once, but for those that meet a hot key."""
+    big = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("k"), "id")
+    small = spark.range(1_000).select(F.col("id").cast("int").alias("key"))  # another type of number
+    assert len(hot_groups(big, ["k"])) == 1
+    joined = salted_equi_join(big, small, ["k"], ["key"], "inner", 16)
+    assert joined.count() == 10_000 + 500
+    assert salted_equi_join(big, small, ["k"], ["key"], "left_anti", 16).count() == 20_000 - 10_500
+    moved = salted_equi_join(small.withColumn("n", F.lit(1)), small.withColumnRenamed("key", "other"), ["key"], ["other"])
+    assert "Generate" not in _plan(moved)
+
+
 def test_epoch_conversion_ignores_the_session_zone(spark):
     rows = spark.createDataFrame([(1764547199001,), (1764547199999,), (-1500,), (None,)], "ts bigint")
     got = rows.select(epoch_ms_to_timestamp("ts").alias("t"), event_date("ts").alias("d")).collect()
