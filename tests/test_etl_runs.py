@@ -201,3 +201,18 @@ def test_fact_stream_survives_a_failed_batch(spark, monkeypatch):
     ids = [r[0] for r in facts.select("songplay_id").collect()]
     assert sorted(ids) == list(range(len(ids)))
     assert len(ids) == jobs.build_songplays_stored(spark, D).count()
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
+    """Every batch reads the whole catalogue, so their number must not grow with the number of files."""
+    source = str(tmp_path / "arrivals")
+    _arrivals(spark, source, (1, 2, 3, 4))
+    catalog = spark.read.parquet(f"{D}/song_catalog.parquet")
+    totals = []
+    for name, limit, batches in (("one", {}, 1), ("each", {"bytes_per_batch": 1}, 4)):
+        base = fresh_location(spark, f"backlog-{name}")
+        stream = event_stream.parquet_stream(spark, source, **limit)
+        event_stream.start_daily_plays(stream, catalog, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+        assert spark.read.parquet(f"{base}/sink").select("batch_id").distinct().count() == batches
+        totals.append(sorted(map(tuple, event_stream.daily_plays_total(spark, f"{base}/sink").collect())))
+    assert totals[0] == totals[1]
