@@ -1,10 +1,12 @@
 """Misspelt songs against a comparison of every reported song with every record."""
 
 from data_folders import data_dir
+from pyspark.sql import functions as F
+
 from tunestar import jobs
 from tunestar.plans.event_reports import unmatched_plays
 from tunestar.plans.listening import caseless
-from tunestar.plans.misspelt import misspelt_songs
+from tunestar.plans.misspelt import meeting_points, misspelt_songs, near_pieces, pieces
 
 
 def distance(a, b):
@@ -45,3 +47,9 @@ def test_every_record_within_two_edits_is_found(spark):
 def test_reported_songs_of_the_log(spark):
     rows = jobs.misspelt_songs(spark, data_dir("sf0.001")).collect()
     assert all(1 <= r["edits"] <= 2 and r["plays"] > 0 for r in rows)
+
+
+def test_long_texts_meet_at_few_points(spark):
+    pair = spark.createDataFrame([("ab" * 128, "cd" * 128)], "song string, artist string")
+    for of, most in ((pieces, 10), (near_pieces, 74)):
+        assert 0 < pair.select(F.size(meeting_points("song", "artist", of))).first()[0] <= most
