@@ -1,5 +1,6 @@
 """Incremental star loads, erasure and recommendations; read errors that must not pass for an empty store."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -99,6 +100,24 @@ def test_recommended_songs_fit_the_listeners_taste(spark, monkeypatch):
     assert recommend.recommend_songs(spark.createDataFrame([], "user_id int, song_id string, plays long")).count() == 0
 
 
+def test_best_songs_of_all_blocks_are_those_of_a_full_comparison(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "USERS_PER_BLOCK", 7)
+    monkeypatch.setattr(recommend, "SONGS_PER_BLOCK", 9)
+    monkeypatch.setattr(recommend, "USERS_AT_ONCE", 3)
+    draw = random.Random(5)
+    users = [(u, [draw.random() for _ in range(3)], draw.sample(range(45), 6)) for u in range(20)]
+    items = [(i, [draw.random() for _ in range(3)], i) for i in range(40)]
+    found = recommend._best_of(
+        spark.createDataFrame(users, "user_id int, features array<double>, heard array<int>"),
+        spark.createDataFrame(items, "item int, features array<double>, position long"), 40, 4,
+    ).collect()
+    assert len(found) <= 20 * 5 * 4  # the best four of each of five blocks
+    for user, taste, heard in users:
+        fits = {i: sum(a * b for a, b in zip(taste, song)) for i, song, _ in items if i not in heard}
+        best = sorted((r for r in found if r["user_id"] == user), key=lambda r: -r["fit"])[:4]
+        assert [r["item"] for r in best] == sorted(fits, key=fits.get, reverse=True)[:4]
+
+
 def test_unreadable_tables_are_not_taken_for_new_ones(spark, tmp_path):
     for folder in ("_manifest", "sink_next_ids"):
         (tmp_path / folder).mkdir()
