@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tunestar.functions.dates import calendar_parts, epoch_ms_to_timestamp, event_date
 from tunestar.operators.joins import DEFAULT_BROADCAST_BYTES, row_bytes, sized_equi_join
 from tunestar.plans.star import PLAY_PAGE, START_TIME_SQL, plays
+from tunestar.session import reliable_checkpoint
 from tunestar.tables import VARCHAR_BYTES
 
 
@@ -117,9 +118,20 @@ SESSION_SUMMARY_SQL = f"""SELECT sessionId AS session_id, COUNT(*) AS events,
 FROM play_log GROUP BY sessionId"""
 
 
+# A row's hash in a table of hashes.
+DIGEST_BYTES = 40
+
+
 def duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
-    """Rows occurring more than once (all columns equal, NULL equal to NULL), with their count."""
-    return df.groupBy(*df.columns).agg(_count(count_name)).where(F.col(count_name) > 1)
+    """Rows occurring more than once (all columns equal, NULL equal to NULL), with their count.
+
+    Hashes of rows are counted first, which takes little memory; only rows whose
+    hash repeats are compared whole.
+    """
+    digest = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    repeated = reliable_checkpoint(df.groupBy(digest.alias("_repeated")).agg(_count("n")).where("n > 1").select("_repeated"))
+    alike = sized_equi_join(df.withColumn("_digest", digest), repeated, ["_digest"], ["_repeated"], DIGEST_BYTES, "left_semi")
+    return alike.groupBy(*df.columns).agg(_count(count_name)).where(F.col(count_name) > 1)
 
 
 def duplicate_event_report_sql(columns: list[str]) -> str:
@@ -156,7 +168,7 @@ def unmatched_plays(events: DataFrame, catalog: DataFrame, max_broadcast_bytes:
     keys = catalog.select("title", "artist_name").where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
     keys = keys.distinct()
     return sized_equi_join(
-        per_pair, keys, ["song", "artist"], ["title", "artist_name"], CATALOG_KEY_BYTES, "left_anti", max_broadcast_bytes
+        per_pair, keys, ["song", "artist"], ["title", "artist_name"], CATALOG_KEY_BYTES, "left_anti", max_broadcast_bytes, salt_buckets=1
     )
 
 
