@@ -31,3 +31,10 @@ def test_suggested_matches_ignore_case_form_and_outer_blanks(spark):
         ("Straße", "ABBA ", "Straße", "Abba", 1),
         ("café", "ABBA ", "Café", "Abba", 2),
     }
+
+
+def test_pairs_of_songs_are_counted_without_their_texts(spark):
+    """A session has many more pairs than songs, so pairs move as numbers until they are counted."""
+    found = jobs.songs_played_together(spark, data_dir("sf0.001"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "struct(" not in plan and "Aggregate [a#" in plan

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions.dates import epoch_ms_to_timestamp, event_date
+from tunestar.operators.keys import with_identity
 from tunestar.plans.event_reports import unmatched_plays
 from tunestar.plans.star import START_TIME_SQL, plays
 from tunestar.session import reliable_checkpoint
@@ -152,20 +153,25 @@ def songs_played_together(events: DataFrame) -> DataFrame:
     """Pairs of songs heard in the same session, and how much more often than chance.
 
     A song counts once per session.  ``lift`` is 1 where two songs meet as
-    often as they would if sessions picked their songs independently.
+    often as they would if sessions picked their songs independently.  Pairs are
+    counted by the songs' places in the order of all songs; texts join the
+    finished counts.
     """
     heard = plays(events).where("song IS NOT NULL AND artist IS NOT NULL")
-    heard = heard.select("sessionId", F.struct("song", "artist").alias("heard")).distinct()
-    uses = heard.groupBy("heard").agg(F.count("*").alias("sessions"))
-    a, b = heard.withColumnRenamed("heard", "a"), heard.withColumnRenamed("heard", "b")
+    heard = reliable_checkpoint(heard.select("sessionId", "song", "artist").distinct())
+    uses = heard.groupBy("song", "artist").agg(F.count("*").alias("sessions"))
+    # Files are numbered in their order, so places are in the order of the texts.
+    songs = reliable_checkpoint(with_identity(uses.orderBy("song", "artist"), "place"))
+    placed = reliable_checkpoint(heard.join(songs, ["song", "artist"]).select("sessionId", "place"))
+    a, b = placed.withColumnRenamed("place", "a"), placed.withColumnRenamed("place", "b")
     together = a.join(b, "sessionId").where("a < b").groupBy("a", "b").agg(F.count("*").alias("sessions_together"))
-    counted = together.join(uses.toDF("a", "sessions_a"), "a").join(uses.toDF("b", "sessions_b"), "b")
+    counted = together.join(songs.toDF("a", "song_a", "artist_a", "sessions_a"), "a").join(songs.toDF("b", "song_b", "artist_b", "sessions_b"), "b")
     everything = F.broadcast(heard.agg(F.count_distinct("sessionId").alias("n")))  # one row
     return counted.join(everything).select(
-        F.col("a.song").alias("song_a"),
-        F.col("a.artist").alias("artist_a"),
-        F.col("b.song").alias("song_b"),
-        F.col("b.artist").alias("artist_b"),
+        "song_a",
+        "artist_a",
+        "song_b",
+        "artist_b",
         "sessions_together",
         "sessions_a",
         "sessions_b",
