@@ -4,6 +4,7 @@ import numpy as np
 
 from data_folders import data_dir
 from tunestar import jobs
+from tunestar.plans import related
 from tunestar.plans.related import audiences, related_artists
 
 
@@ -40,3 +41,13 @@ def test_artists_out_of_reach_have_no_score(spark):
     assert_close(rows, dense(pairs))
     assert {r["artist_id"] for r in rows if r["score"] == 0} == {"x", "y"}
     assert related_artists(spark.createDataFrame([], "user_id int, artist_id string")).count() == 0
+
+
+def test_a_move_copies_sums_and_shuffles_no_pairs(spark, monkeypatch):
+    plans = []
+    store = related.reliable_checkpoint
+    monkeypatch.setattr(related, "reliable_checkpoint", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df))
+    pairs = [(user, artist) for user in range(20) for artist in "abcd"[: 1 + user % 4]]
+    related_artists(spark.createDataFrame(pairs, "user_id int, artist_id string"))
+    moves = [plan for plan in plans if "passed" in plan]
+    assert moves and all("BroadcastHashJoin" in plan and "Window" not in plan for plan in moves)

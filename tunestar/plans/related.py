@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.operators.joins import row_bytes, sized_equi_join
+from tunestar.operators.keys import number_stored
 from tunestar.plans.star import match_plays
 from tunestar.session import reliable_checkpoint
 from tunestar.tables import VARCHAR_BYTES
 
+# Tables of numbers up to this size are copied to every task: some three million artists or listeners.
+COPIED_BYTES = 256 << 20
+
 
 def audiences(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """``user_id, artist_id``, once for each user who played a song of the artist."""
@@ -29,33 +33,40 @@ def related_artists(heard: DataFrame, start: str | None = None, restart: float =
     The score sums the walker's places after 0, 1, 2, ... moves since the last
     return.  These places settle soon; from then on the last one stands for all
     later ones.  The loop ends once that changes the scores by less than
-    ``error`` in total.  A move is one shuffle of the pairs by listener.
+    ``error`` in total.
+
+    The pairs are stored once, by listener and with numbers for artists.  A move
+    looks up what artists pass on, then what listeners do, and shuffles only sums
+    per listener and artist while a table of either is small enough to be copied.
     """
-    by_user = Window.partitionBy("user_id")  # at most one row for each artist
-    pairs = reliable_checkpoint(heard.withColumn("artists", F.count("*").over(by_user)))
-    sizes = reliable_checkpoint(pairs.groupBy("artist_id").agg(F.count("*").alias("listeners")))
+    heard = reliable_checkpoint(heard.select("user_id", "artist_id"))
+    sizes = reliable_checkpoint(heard.groupBy("artist_id").agg(F.count("*").alias("listeners")))
     if start is None:
         first = sizes.orderBy(F.desc("listeners"), "artist_id").first()
         start = first["artist_id"] if first else ""
+    artists = reliable_checkpoint(number_stored(sizes, "artist"))
+    names = artists.select("artist", F.col("artist_id").alias("id"))
+    numbered = sized_equi_join(heard, names, ["artist_id"], ["id"], row_bytes(VARCHAR_BYTES, 8))
+    pairs = reliable_checkpoint(numbered.select("user_id", "artist").repartition("user_id"))
 
     at_start = (F.col("artist_id") == start).cast("double")
-    places = sizes.select("artist_id", "listeners", at_start.alias("here"), F.lit(0.0).alias("score"))
+    places = artists.select("artist", "listeners", at_start.alias("here"), F.lit(0.0).alias("score"))
     left, change = 1.0, 1.0
     while left * change > error:
-        known = places.withColumnRenamed("artist_id", "id")
-        walk = sized_equi_join(pairs, known, ["artist_id"], ["id"], row_bytes(VARCHAR_BYTES, 8, 8, 8))
-        moved = walk.withColumn("next", F.sum(F.col("here") / F.col("listeners")).over(by_user) / F.col("artists"))
-        places = reliable_checkpoint(
-            moved.groupBy("artist_id").agg(
-                F.first("listeners").alias("listeners"),
-                F.sum("next").alias("here"),
-                (F.first("score") + restart * left * F.first("here")).alias("score"),
-                F.first("here").alias("was"),
-            )
-        )
-        change = places.agg(F.sum(F.abs(F.col("here") - F.col("was")))).first()[0] or 0.0
-        places, left = places.drop("was"), left * (1 - restart)
-
-    total = pairs.count()
-    scored = places.select("artist_id", "listeners", (F.col("score") + left * F.col("here")).alias("score"))
+        passed = places.select("artist", (F.col("here") / F.col("listeners")).alias("passed"))
+        users = reliable_checkpoint(_looked_up(pairs, passed, "artist").groupBy("user_id").agg(F.avg("passed").alias("passed")))
+        moved = _looked_up(pairs, users, "user_id").groupBy("artist").agg(F.sum("passed").alias("next"))
+        score = F.col("score") + restart * left * F.col("here")
+        gone = F.abs(F.col("next") - F.col("here")).alias("change")
+        places = reliable_checkpoint(places.join(moved, "artist").select("artist", "listeners", F.col("next").alias("here"), score.alias("score"), gone))
+        change = places.agg(F.sum("change")).first()[0] or 0.0
+        left *= 1 - restart
+
+    total = heard.count()
+    scored = places.join(names, "artist").select(F.col("id").alias("artist_id"), "listeners", (F.col("score") + left * F.col("here")).alias("score"))
     return scored.withColumn("lift", F.col("score") * total / F.col("listeners"))
+
+
+def _looked_up(pairs: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """The pairs with what ``values`` has for their ``key``."""
+    return sized_equi_join(pairs, values.withColumnRenamed(key, "of"), [key], ["of"], row_bytes(8, 8), max_broadcast_bytes=COPIED_BYTES)
