@@ -145,3 +145,12 @@ def test_late_songs_get_the_facts_of_earlier_plays(spark):
     )
     want = star.build_songplays(wh.scan("staging_events"), both)
     assert Counter(tuple(r)[1:-1] for r in rows) == Counter(map(tuple, want.collect()))
+
+
+def test_evenly_spread_rows_are_stored_where_they_are_read(spark):
+    wh = Warehouse(spark, fresh_location(spark, "even"))
+    spec = wh.spec("staging_events")
+    events = jobs._as_staged(jobs._events(spark, data_dir("sf0.001")))
+    assert "Exchange" not in wh.laid_out(events, spec)._jdf.queryExecution().executedPlan().toString()
+    wh.append("staging_events", events.repartition(7), check=False, materialize=False)
+    assert (wh.files("staging_events"), wh.row_count("staging_events")) == (1, events.count())
