@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from data_folders import data_dir
 from tunestar import jobs
+from tunestar.operators.joins import row_bytes, sized_equi_join
 from tunestar.plans import etl, maintenance, recommend, star, upkeep
 from tunestar.plans.warehouse import Warehouse
 from tunestar.session import fresh_location
@@ -154,3 +155,10 @@ def test_evenly_spread_rows_are_stored_where_they_are_read(spark):
     assert "Exchange" not in wh.laid_out(events, spec)._jdf.queryExecution().executedPlan().toString()
     wh.append("staging_events", events.repartition(7), check=False, materialize=False)
     assert (wh.files("staging_events"), wh.row_count("staging_events")) == (1, events.count())
+
+
+def test_events_that_stay_when_users_are_erased_are_not_moved(spark):
+    wh = Warehouse(spark, fresh_location(spark, "erased"))
+    events = jobs._as_staged(jobs._events(spark, data_dir("sf0.001")))
+    kept = sized_equi_join(events, maintenance.cancelled_users(events), ["userId"], ["user_id"], row_bytes(4), "left_anti")
+    assert "RoundRobin" not in wh.laid_out(kept, wh.spec("staging_events"))._jdf.queryExecution().executedPlan().toString()
