@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 
 from tunestar.operators.joins import row_bytes, sized_equi_join
 from tunestar.plans import star
-from tunestar.plans.etl import DONE, STARTED, append_star_table, load_new_log_files, load_song_catalog
+from tunestar.plans.etl import DONE, PATH_BYTES, STARTED, append_star_table, load_new_log_files, load_song_catalog
 from tunestar.plans.warehouse import Warehouse
 from tunestar.session import reliable_checkpoint
 from tunestar.tables import SONGPLAYS
 
 IN_STAR = "in_star"
-PATH_BYTES = 1024
 
 
 @dataclass
