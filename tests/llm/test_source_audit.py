@@ -59,3 +59,10 @@ def test_counts_leave_memory_in_parts(monkeypatch):
     assert sum(p["docs"] for p in parts if p["term"] == "two") == 4
     assert all(p["n"] == sum(u["n"] for u in p["uses"]) for p in parts)
     assert {u["source"] for p in parts if p["term"] is None for u in p["uses"]} == {"a", "b"}
+
+
+def test_kept_terms_are_found_without_sorting_all_counts(spark):
+    counted = spark.createDataFrame([("en", "rain", 2, 2, 7), ("en", "rain", 1, 1, 7), ("en", "fog", 9, 2, 7), ("en", None, 0, 0, None)], "lang string, term string, n long, docs long, digest long")
+    kept = source_audit.kept_terms(counted, 3)
+    assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in kept.collect()] == [("en", 7, "rain", 3)]
