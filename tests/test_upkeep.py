@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from data_folders import data_dir
 from tunestar import jobs
+from tunestar.operators import layout
 from tunestar.operators.joins import row_bytes, sized_equi_join
 from tunestar.plans import etl, maintenance, recommend, star, upkeep
 from tunestar.plans.warehouse import Warehouse
@@ -162,3 +163,18 @@ def test_events_that_stay_when_users_are_erased_are_not_moved(spark):
     events = jobs._as_staged(jobs._events(spark, data_dir("sf0.001")))
     kept = sized_equi_join(events, maintenance.cancelled_users(events), ["userId"], ["user_id"], row_bytes(4), "left_anti")
     assert "RoundRobin" not in wh.laid_out(kept, wh.spec("staging_events"))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_facts_that_stay_when_users_are_erased_keep_their_buckets(spark):
+    wh = Warehouse(spark, fresh_location(spark, "buckets"))
+    events = jobs._events(spark, data_dir("sf0.01"))
+    etl.append_star_table(wh, "songplays", events, jobs._catalog(spark, data_dir("sf0.01")))
+    rows = wh.scan("songplays").where("user_id > 0")
+    assert "Exchange" not in wh.laid_out(rows, wh.spec("songplays"), in_place=True)._jdf.queryExecution().executedPlan().toString()
+    buckets = {r["song_id"]: r["bucket"] for r in rows.select("song_id", layout.bucket_of_rows().alias("bucket")).distinct().collect()}
+    files, before = wh.files("songplays"), rows.count()
+    maintenance.erase_users(wh, maintenance.cancelled_users(events))
+    left = wh.scan("songplays")
+    assert 0 < left.count() < before and wh.files("songplays") <= files
+    assert all(buckets[r["song_id"]] == r["bucket"] for r in left.select("song_id", layout.bucket_of_rows().alias("bucket")).distinct().collect())
+    assert layout.sorted_report(left, "songplays", "start_time").first()["unsorted_files"] == 0

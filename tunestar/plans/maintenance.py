@@ -172,7 +172,7 @@ def erase_users(wh, users: DataFrame) -> DataFrame:
         kept = sized_equi_join(stored, users, [column], ["user_id"], row_bytes(4), "left_anti")
         erased, folder = before - kept.count(), None
         if erased:
-            left = wh.rewrite(name, kept)
+            left = wh.rewrite(name, kept, in_place=True)
             folder = None if wh.empty_folder(left) else left
         rows.append((name, before, erased, before - erased, folder))
     for name in wh.specs:
